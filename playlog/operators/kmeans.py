@@ -20,7 +20,6 @@ each iteration is one scan of the cached points and one tiny shuffle.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -37,6 +36,9 @@ Centres = list[list[float]]
 UNROLL_MAX_DIMS = 16
 """Up to this width, distances are unrolled into plain arithmetic (code-generated)."""
 
+UNROLL_MAX_TERMS = 128
+"""Most unrolled terms in one expression; more would overflow a generated method."""
+
 COST_CURVE_KS = tuple(range(2, 19, 2))
 """Cluster counts of a cost curve: 2, 4, ..., 18."""
 
@@ -73,36 +75,45 @@ def check_vectors(vectors: DataFrame, column: str = "features") -> tuple[int, in
     return stats["rows"], stats["max_width"]
 
 
-def _constant(centres: Centres) -> Column:
-    """All centres as one folded ``array<array<double>>`` constant."""
-    text = json.dumps([[float(x) for x in c] for c in centres])
-    return F.from_json(F.lit(text), "array<array<double>>")
+def _num(x: float) -> str:
+    """A double as exact Spark SQL literal text (shortest round-trip form)."""
+    return repr(float(x)).upper() + "D"
 
 
-def _sq_dist(column: str, centre: Sequence[float], index: int, table: Column) -> Column:
-    if len(centre) <= UNROLL_MAX_DIMS:
+def _sq_dist_sql(column: str, centre: Sequence[float], unroll: bool) -> str:
+    if unroll:
         terms = [
-            (F.col(column)[i] - F.lit(float(c))) * (F.col(column)[i] - F.lit(float(c)))
+            f"(`{column}`[{i}] - {_num(c)}) * (`{column}`[{i}] - {_num(c)})"
             for i, c in enumerate(centre)
         ]
-        total = terms[0]
-        for term in terms[1:]:
-            total = total + term
-        return total
-    diffs = F.zip_with(F.col(column), table[index], lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+        return " + ".join(terms)
+    point = "array(" + ", ".join(_num(c) for c in centre) + ")"
+    return (
+        f"aggregate(zip_with(`{column}`, {point}, (a, b) -> (a - b) * (a - b)), "
+        f"0D, (acc, x) -> acc + x)"
+    )
 
 
-def nearest(centres: Centres, column: str = "features") -> Column:
-    """``struct(sq_dist, cluster)`` of the nearest centre; lowest number on a tie."""
-    table = _constant(centres)
+def nearest_sql(centres: Centres, column: str = "features", unroll: bool | None = None) -> str:
+    """SQL text of ``struct(sq_dist, cluster)`` for the nearest centre.
+
+    The expression is handed to Spark as one SQL string: the JVM parses it in
+    one call, where building it column by column from Python would cost a
+    round trip per node. Exact ties go to the lowest cluster number, because
+    structs compare field by field.
+    """
+    if unroll is None:
+        unroll = len(centres[0]) <= UNROLL_MAX_DIMS
     candidates = [
-        F.struct(
-            _sq_dist(column, c, j, table).alias("sq_dist"), F.lit(j).alias("cluster")
-        )
+        f"named_struct('sq_dist', {_sq_dist_sql(column, c, unroll)}, 'cluster', {j})"
         for j, c in enumerate(centres)
     ]
-    return candidates[0] if len(candidates) == 1 else F.least(*candidates)
+    return candidates[0] if len(candidates) == 1 else "least(" + ", ".join(candidates) + ")"
+
+
+def nearest(centres: Centres, column: str = "features") -> Column:
+    """``struct(sq_dist, cluster)`` of the nearest centre; lowest number on a tie."""
+    return F.expr(nearest_sql(centres, column))
 
 
 def assign(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
@@ -175,25 +186,37 @@ def _cluster_sums_many(
     """For several centre sets at once, per cluster: members, sums and cost.
 
     One pass over the points serves every fit: each point is labelled under
-    each centre set, and one aggregation by ``(fit, cluster)`` sums them.
+    each centre set, and one aggregation by ``(fit, cluster)`` sums them. The
+    query is handed over as SQL text, a single call from Python.
     """
+    spark = vectors.sparkSession
     width = len(fits[0][0])
-    labels = F.array(*[
-        F.struct(F.lit(f).alias("fit"), nearest(c, column).alias("best"))
+    unroll = width <= UNROLL_MAX_DIMS and width * sum(map(len, fits)) <= UNROLL_MAX_TERMS
+    labels = "array(" + ", ".join(
+        f"named_struct('fit', {f}, 'best', {nearest_sql(c, column, unroll)})"
         for f, c in enumerate(fits)
-    ])
-    labelled = vectors.select(column, F.inline(labels)).select(
-        "fit", F.col("best.cluster").alias("cluster"), F.col("best.sq_dist").alias("sq_dist"),
-        column,
+    ) + ")"
+    labelled = (
+        f"SELECT `{column}` AS v, explode({labels}) AS b FROM {{points}}"
     )
-    base = [F.count(F.lit(1)).alias("members"), F.sum("sq_dist").alias("cost")]
     if width <= UNROLL_MAX_DIMS:
-        sums = [F.sum(F.col(column)[i]).alias(f"_s{i}") for i in range(width)]
-        rows = labelled.groupBy("fit", "cluster").agg(*base, *sums).collect()
-        coords = [[r[f"_s{i}"] for i in range(width)] for r in rows]
+        sums = ", ".join(f"sum(v[{i}]) AS s{i}" for i in range(width))
+        rows = spark.sql(
+            f"SELECT b.fit AS fit, b.best.cluster AS cluster, count(1) AS members, "
+            f"sum(b.best.sq_dist) AS cost, {sums} FROM ({labelled}) GROUP BY 1, 2",
+            points=vectors,
+        ).collect()
+        coords = [[r[f"s{i}"] for i in range(width)] for r in rows]
     else:
-        rows = labelled.groupBy("fit", "cluster").agg(
-            *base, Summarizer.sum(array_to_vector(column)).alias("sums")
+        flat = spark.sql(
+            f"SELECT b.fit AS fit, b.best.cluster AS cluster, b.best.sq_dist AS sq_dist, v "
+            f"FROM ({labelled})",
+            points=vectors,
+        )
+        rows = flat.groupBy("fit", "cluster").agg(
+            F.count(F.lit(1)).alias("members"),
+            F.sum("sq_dist").alias("cost"),
+            Summarizer.sum(array_to_vector("v")).alias("sums"),
         ).collect()
         coords = [r["sums"].toArray().tolist() for r in rows]
     out: list[dict[int, tuple[int, list[float], float]]] = [{} for _ in fits]
