@@ -46,8 +46,9 @@ COST_CURVE_KS = tuple(range(2, 19, 2))
 def check_vectors(vectors: DataFrame, column: str = "features") -> tuple[int, int]:
     """Validate points before a fit; return ``(rows, width)``.
 
-    One aggregate job checks that there are rows, that all arrays have one
-    width, and that no element is null, NaN or infinite. A failure raises
+    One aggregate job checks that there are rows and that no element is null,
+    NaN or infinite. The width is the longest array; shorter arrays stand for
+    the same vector padded with zeros at the end. A failure raises
     ``ValueError`` naming an offending source.
     """
     bad = F.exists(
@@ -68,10 +69,6 @@ def check_vectors(vectors: DataFrame, column: str = "features") -> tuple[int, in
             f"{stats['bad']} point(s) have a null or non-finite feature, "
             f"e.g. source {stats['bad_source']}"
         )
-    if stats["min_width"] != stats["max_width"]:
-        raise ValueError(
-            f"points have different widths ({stats['min_width']} to {stats['max_width']})"
-        )
     return stats["rows"], stats["max_width"]
 
 
@@ -80,32 +77,45 @@ def _num(x: float) -> str:
     return repr(float(x)).upper() + "D"
 
 
-def _sq_dist_sql(column: str, centre: Sequence[float], unroll: bool) -> str:
+def _sq_dist_sql(
+    column: str, centre: Sequence[float], unroll: bool, ref: str | None, tail: str | None
+) -> str:
     if unroll:
         terms = [
             f"(`{column}`[{i}] - {_num(c)}) * (`{column}`[{i}] - {_num(c)})"
             for i, c in enumerate(centre)
         ]
         return " + ".join(terms)
-    point = "array(" + ", ".join(_num(c) for c in centre) + ")"
-    return (
-        f"aggregate(zip_with(`{column}`, {point}, (a, b) -> (a - b) * (a - b)), "
-        f"0D, (acc, x) -> acc + x)"
+    point = ref if ref is not None else "array(" + ", ".join(_num(c) for c in centre) + ")"
+    prefix = (
+        f"aggregate(zip_with(`{column}`, slice({point}, 1, size(`{column}`)), "
+        f"(a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x)"
     )
+    if tail is None:
+        return prefix
+    return f"{prefix} + element_at({tail}, size(`{column}`) + 1)"
 
 
-def nearest_sql(centres: Centres, column: str = "features", unroll: bool | None = None) -> str:
+def nearest_sql(
+    centres: Centres, column: str = "features", unroll: bool | None = None,
+    table: str | None = None, tails: str | None = None,
+) -> str:
     """SQL text of ``struct(sq_dist, cluster)`` for the nearest centre.
 
     The expression is handed to Spark as one SQL string: the JVM parses it in
     one call, where building it column by column from Python would cost a
     round trip per node. Exact ties go to the lowest cluster number, because
-    structs compare field by field.
+    structs compare field by field. With ``table``, an SQL expression of the
+    centres as ``array<array<double>>``, wide centres are read from it instead
+    of being spelled out, and ``tails`` (suffix sums of each centre's squared
+    coordinates) adds the distance of a point's implicit zero tail.
     """
     if unroll is None:
         unroll = len(centres[0]) <= UNROLL_MAX_DIMS
     candidates = [
-        f"named_struct('sq_dist', {_sq_dist_sql(column, c, unroll)}, 'cluster', {j})"
+        f"named_struct('sq_dist', "
+        f"{_sq_dist_sql(column, c, unroll, None if table is None else f'{table}[{j}]', None if tails is None else f'{tails}[{j}]')}, "
+        f"'cluster', {j})"
         for j, c in enumerate(centres)
     ]
     return candidates[0] if len(candidates) == 1 else "least(" + ", ".join(candidates) + ")"
@@ -116,19 +126,67 @@ def nearest(centres: Centres, column: str = "features") -> Column:
     return F.expr(nearest_sql(centres, column))
 
 
+def _suffix_squares(centre: Sequence[float]) -> list[float]:
+    """``out[i]`` = sum of squares of ``centre[i:]``; ``len(centre) + 1`` entries."""
+    out = [0.0] * (len(centre) + 1)
+    for i in range(len(centre) - 1, -1, -1):
+        out[i] = out[i + 1] + float(centre[i]) * float(centre[i])
+    return out
+
+
+def labelled(vectors: DataFrame, fits: list[Centres], column: str = "features") -> DataFrame:
+    """Each point under each centre set: ``source_id, v, fit, cluster, sq_dist``.
+
+    Narrow centres are spelled out in the expression, so the distance is
+    code-generated arithmetic. Wide centres (playlist vectors) travel as one
+    ``array<array<array<double>>>`` value from a one-row scalar subquery,
+    which Spark evaluates once and hands to every task as a constant. A wide
+    point may be shorter than the centres: its missing tail counts as zeros,
+    added from each centre's suffix sums of squares, so a short playlist
+    costs its own length, not the width of the longest one.
+    """
+    spark = vectors.sparkSession
+    width = len(fits[0][0])
+    unroll = width <= UNROLL_MAX_DIMS and width * sum(map(len, fits)) <= UNROLL_MAX_TERMS
+    source = "{points}"
+    frames = {"points": vectors}
+    if not unroll:
+        frames["centres"] = spark.createDataFrame(
+            [(
+                [[[float(x) for x in c] for c in fit] for fit in fits],
+                [[_suffix_squares(c) for c in fit] for fit in fits],
+            )],
+            "c array<array<array<double>>>, t array<array<array<double>>>",
+        )
+        source = (
+            "(SELECT *, (SELECT c FROM {centres}) AS _cs, (SELECT t FROM {centres}) AS _ts "
+            "FROM {points})"
+        )
+    labels = "array(" + ", ".join(
+        f"named_struct('fit', {f}, 'best', "
+        + (nearest_sql(c, column, True) if unroll
+           else nearest_sql(c, column, False, f"_cs[{f}]", f"_ts[{f}]"))
+        + ")"
+        for f, c in enumerate(fits)
+    ) + ")"
+    return spark.sql(
+        f"SELECT source_id, v, b.fit AS fit, b.best.cluster AS cluster, "
+        f"b.best.sq_dist AS sq_dist "
+        f"FROM (SELECT source_id, `{column}` AS v, explode({labels}) AS b FROM {source})",
+        **frames,
+    )
+
+
 def assign(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
     """``source_id, cluster, sq_dist`` for every point; ids stay on their rows."""
-    best = nearest(centres, column)
-    return vectors.select("source_id", best.alias("_best")).select(
-        "source_id",
-        F.col("_best.cluster").cast("int").alias("cluster"),
-        F.col("_best.sq_dist").alias("sq_dist"),
+    return labelled(vectors, [centres], column).select(
+        "source_id", F.col("cluster").cast("int").alias("cluster"), "sq_dist"
     )
 
 
 def wsse(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
     """One row, ``wsse``: summed squared distance of every point to its nearest centre."""
-    return assign(vectors, centres, column).agg(
+    return labelled(vectors, [centres], column).agg(
         F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("wsse")
     )
 
@@ -186,37 +244,19 @@ def _cluster_sums_many(
     """For several centre sets at once, per cluster: members, sums and cost.
 
     One pass over the points serves every fit: each point is labelled under
-    each centre set, and one aggregation by ``(fit, cluster)`` sums them. The
-    query is handed over as SQL text, a single call from Python.
+    each centre set, and one aggregation by ``(fit, cluster)`` sums them.
     """
-    spark = vectors.sparkSession
     width = len(fits[0][0])
-    unroll = width <= UNROLL_MAX_DIMS and width * sum(map(len, fits)) <= UNROLL_MAX_TERMS
-    labels = "array(" + ", ".join(
-        f"named_struct('fit', {f}, 'best', {nearest_sql(c, column, unroll)})"
-        for f, c in enumerate(fits)
-    ) + ")"
-    labelled = (
-        f"SELECT `{column}` AS v, explode({labels}) AS b FROM {{points}}"
-    )
+    flat = labelled(vectors, fits, column)
+    base = [F.count(F.lit(1)).alias("members"), F.sum("sq_dist").alias("cost")]
     if width <= UNROLL_MAX_DIMS:
-        sums = ", ".join(f"sum(v[{i}]) AS s{i}" for i in range(width))
-        rows = spark.sql(
-            f"SELECT b.fit AS fit, b.best.cluster AS cluster, count(1) AS members, "
-            f"sum(b.best.sq_dist) AS cost, {sums} FROM ({labelled}) GROUP BY 1, 2",
-            points=vectors,
-        ).collect()
+        sums = [F.expr(f"sum(v[{i}])").alias(f"s{i}") for i in range(width)]
+        rows = flat.groupBy("fit", "cluster").agg(*base, *sums).collect()
         coords = [[r[f"s{i}"] for i in range(width)] for r in rows]
     else:
-        flat = spark.sql(
-            f"SELECT b.fit AS fit, b.best.cluster AS cluster, b.best.sq_dist AS sq_dist, v "
-            f"FROM ({labelled})",
-            points=vectors,
-        )
+        padded = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v")))
         rows = flat.groupBy("fit", "cluster").agg(
-            F.count(F.lit(1)).alias("members"),
-            F.sum("sq_dist").alias("cost"),
-            Summarizer.sum(array_to_vector("v")).alias("sums"),
+            *base, Summarizer.sum(array_to_vector(padded)).alias("sums")
         ).collect()
         coords = [r["sums"].toArray().tolist() for r in rows]
     out: list[dict[int, tuple[int, list[float], float]]] = [{} for _ in fits]
@@ -239,7 +279,7 @@ def _means(centres: Centres, sums: dict[int, tuple[int, list[float], float]]) ->
             members, total, _ = sums[j]
             updated.append([s / members for s in total])
         else:
-            updated.append(list(old))
+            updated.append([float(x) for x in old])
     return updated
 
 
@@ -261,14 +301,18 @@ def update_step(vectors: DataFrame, centres: Centres, column: str = "features")
 
 
 def initial_centres(vectors: DataFrame, k: int, column: str = "features") -> Centres:
-    """The k points with the smallest hex MD5 of their decimal ``source_id``."""
+    """The k points with the smallest hex MD5 of their decimal ``source_id``.
+
+    Centres are padded with zeros to the longest point.
+    """
     rows = (
         vectors.select("source_id", column, F.md5(F.col("source_id").cast("string")).alias("_h"))
         .orderBy("_h", "source_id")
         .limit(k)
         .collect()
     )
-    return [list(r[column]) for r in rows]
+    width = vectors.agg(F.max(F.size(column))).first()[0]
+    return [list(r[column]) + [0.0] * (width - len(r[column])) for r in rows]
 
 
 def _moved(old: Centres, new: Centres, rel_tol: float) -> bool:
@@ -351,9 +395,9 @@ def fit_kmeans(
     points, instead of failing. Always seeded, so a rerun on the same
     partitioning gives the same model.
     """
-    if not checked:
-        check_vectors(vectors, column)
-    points = vectors.select(array_to_vector(column).alias("_vec"))
+    _, width = check_vectors(vectors, column)
+    padded = F.concat(F.col(column), F.array_repeat(F.lit(0.0), F.lit(width) - F.size(column)))
+    points = vectors.select(array_to_vector(padded).alias("_vec"))
     model = KMeans(
         k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", solver="row"
     ).fit(points)
@@ -388,10 +432,12 @@ def cost_curve(
             fitted = [(k, by_k[k]) for k in ks]
         else:
             fitted = [(k, fit_kmeans(points, k, max_iter, seed, column, checked=True)) for k in ks]
-        costs = points.agg(*[
-            F.sum(nearest(c, column)["sq_dist"]).alias(f"k{i}") for i, (_, c) in enumerate(fitted)
-        ]).first()
-        rows = [(k, float(costs[f"k{i}"])) for i, (k, _) in enumerate(fitted)]
+        costs = {
+            r["fit"]: r["wsse"]
+            for r in labelled(points, [c for _, c in fitted], column)
+            .groupBy("fit").agg(F.sum("sq_dist").alias("wsse")).collect()
+        }
+        rows = [(k, float(costs.get(i) or 0.0)) for i, (k, _) in enumerate(fitted)]
     finally:
         cached.unpersist()
     schema = StructType([

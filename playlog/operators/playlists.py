@@ -123,6 +123,17 @@ def l2_normalize(vectors: DataFrame, column: str = "values", output: str = "feat
     )
 
 
+def unit_playlists(detections: DataFrame, max_length: int | None = None) -> DataFrame:
+    """``source_id, features``: normalised log-track vectors before padding.
+
+    The same vectors as :func:`playlist_vectors` without the zero tail; the
+    k-means operators read a shorter array as padded with zeros, so fits on
+    these cost each source its own length instead of the busiest source's.
+    """
+    logged = log_playlists(detections, max_length)
+    return l2_normalize(logged, "values", "features").select("source_id", "features")
+
+
 def playlist_vectors(
     detections: DataFrame, max_length: int | None = None, width: int | None = None
 ) -> DataFrame:

@@ -76,7 +76,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of an 8-centre k-means fit on the playlist vectors."""
-    return _centres_of_fit(pl.playlist_vectors(inputs.detections(spark, data_dir)))
+    return _centres_of_fit(pl.unit_playlists(inputs.detections(spark, data_dir)))
 
 
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def behavior_clusters_reproducible(spark: SparkSession, data_dir: str) -> DataFr
 
 def playlist_clusters_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections to playlist vectors to deterministic 8-centre labels, written as text."""
-    vectors = pl.playlist_vectors(inputs.detections(spark, data_dir))
+    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
     return cluster_and_write(vectors, "playlist-clusters-reproducible", reproducible=True)
 
 
@@ -157,7 +157,7 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections to playlist vectors to k-means labels, written as text."""
-    vectors = pl.playlist_vectors(inputs.detections(spark, data_dir))
+    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
     return cluster_and_write(vectors, "playlist-clusters")
 
 
@@ -165,14 +165,14 @@ def playlist_clusters_capped(
     spark: SparkSession, data_dir: str, max_length: int = features.CAPPED_MAX_LENGTH
 ) -> DataFrame:
     """Playlist clustering on each source's first ``max_length`` plays."""
-    vectors = pl.playlist_vectors(inputs.detections(spark, data_dir), max_length=max_length)
+    vectors = pl.unit_playlists(inputs.detections(spark, data_dir), max_length=max_length)
     return cluster_and_write(vectors, "playlist-clusters-capped")
 
 
 def playlist_clusters_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log to playlist labels; bad lines and unloggable plays set aside."""
     kept, _ = features.loggable_plays(spark, data_dir, "playlist-ingest")
-    return cluster_and_write(pl.playlist_vectors(kept), "playlist-clusters-log")
+    return cluster_and_write(pl.unit_playlists(kept), "playlist-clusters-log")
 
 
 def behavior_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def behavior_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of seeded k-means on playlist vectors for k = 2, 4, ..., 18."""
-    return km.cost_curve(pl.playlist_vectors(inputs.detections(spark, data_dir)))
+    return km.cost_curve(pl.unit_playlists(inputs.detections(spark, data_dir)))
 
 
 def profile_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def behavior_cost_curve_reproducible(spark: SparkSession, data_dir: str) -> Data
 
 def playlist_cost_curve_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of deterministic k-means on playlist vectors for k = 2, 4, ..., 18."""
-    vectors = pl.playlist_vectors(inputs.detections(spark, data_dir))
+    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
     return km.cost_curve(vectors, reproducible=True)
 
 
