@@ -21,6 +21,7 @@ each iteration is one scan of the cached points and one tiny shuffle.
 from __future__ import annotations
 
 import math
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -36,6 +37,9 @@ Centres = list[list[float]]
 UNROLL_MAX_DIMS = 16
 """Up to this width, distances are unrolled into plain arithmetic (code-generated)."""
 
+CENTRE_VALUES_PER_PASS = 500_000
+"""Most centre coordinates one pass carries; larger sweeps split into several passes."""
+
 UNROLL_MAX_TERMS = 128
 """Most unrolled terms in one expression; more would overflow a generated method."""
 
@@ -140,7 +144,10 @@ def labelled(vectors: DataFrame, fits: list[Centres], column: str = "features")
     Narrow centres are spelled out in the expression, so the distance is
     code-generated arithmetic. Wide centres (playlist vectors) travel as one
     ``array<array<array<double>>>`` value from a one-row scalar subquery,
-    which Spark evaluates once and hands to every task as a constant. A wide
+    which Spark evaluates once and hands to every task as a constant. The
+    values reach the JVM as one bound JSON parameter (no Python worker), are
+    checkpointed so the plan carries a file reference rather than the text,
+    and each is referenced once, by a lambda over the centres. A wide
     point may be shorter than the centres: its missing tail counts as zeros,
     added from each centre's suffix sums of squares, so a short playlist
     costs its own length, not the width of the longest one.
@@ -148,32 +155,43 @@ def labelled(vectors: DataFrame, fits: list[Centres], column: str = "features")
     spark = vectors.sparkSession
     width = len(fits[0][0])
     unroll = width <= UNROLL_MAX_DIMS and width * sum(map(len, fits)) <= UNROLL_MAX_TERMS
-    source = "{points}"
-    frames = {"points": vectors}
-    if not unroll:
-        frames["centres"] = spark.createDataFrame(
-            [(
-                [[[float(x) for x in c] for c in fit] for fit in fits],
-                [[_suffix_squares(c) for c in fit] for fit in fits],
-            )],
-            "c array<array<array<double>>>, t array<array<array<double>>>",
-        )
-        source = (
-            "(SELECT *, (SELECT c FROM {centres}) AS _cs, (SELECT t FROM {centres}) AS _ts "
-            "FROM {points})"
+    if unroll:
+        labels = "array(" + ", ".join(
+            f"named_struct('fit', {f}, 'best', {nearest_sql(c, column, True)})"
+            for f, c in enumerate(fits)
+        ) + ")"
+        return spark.sql(
+            f"SELECT source_id, v, b.fit AS fit, b.best.cluster AS cluster, "
+            f"b.best.sq_dist AS sq_dist "
+            f"FROM (SELECT source_id, `{column}` AS v, explode({labels}) AS b FROM {{points}})",
+            points=vectors,
         )
-    labels = "array(" + ", ".join(
-        f"named_struct('fit', {f}, 'best', "
-        + (nearest_sql(c, column, True) if unroll
-           else nearest_sql(c, column, False, f"_cs[{f}]", f"_ts[{f}]"))
-        + ")"
-        for f, c in enumerate(fits)
-    ) + ")"
+    centres = spark.sql(
+        "SELECT from_json(:c, 'array<array<array<double>>>') AS c, "
+        "from_json(:t, 'array<array<array<double>>>') AS t",
+        args={
+            "c": json.dumps([[[float(x) for x in c] for c in fit] for fit in fits]),
+            "t": json.dumps([[_suffix_squares(c) for c in fit] for fit in fits]),
+        },
+    ).checkpoint(eager=True)
+    distance = (
+        "aggregate(zip_with(v, slice(ct.c, 1, size(v)), (a, b) -> (a - b) * (a - b)), "
+        "0D, (acc, x) -> acc + x) + element_at(ct.t, size(v) + 1)"
+    )
+    per_fit = (
+        "transform(zip_with(cs, ts, (c, t) -> named_struct('cs', c, 'ts', t)), "
+        "(fit_ct, f) -> named_struct('fit', f, 'best', "
+        "array_min(transform(zip_with(fit_ct.cs, fit_ct.ts, "
+        "(c, t) -> named_struct('c', c, 't', t)), (ct, j) -> "
+        f"named_struct('sq_dist', {distance}, 'cluster', j)))))"
+    )
     return spark.sql(
         f"SELECT source_id, v, b.fit AS fit, b.best.cluster AS cluster, "
-        f"b.best.sq_dist AS sq_dist "
-        f"FROM (SELECT source_id, `{column}` AS v, explode({labels}) AS b FROM {source})",
-        **frames,
+        f"b.best.sq_dist AS sq_dist FROM ("
+        f"SELECT source_id, v, explode({per_fit}) AS b FROM ("
+        f"SELECT source_id, `{column}` AS v, (SELECT c FROM {{centres}}) AS cs, "
+        f"(SELECT t FROM {{centres}}) AS ts FROM {{points}}))",
+        points=vectors, centres=centres,
     )
 
 
@@ -323,6 +341,21 @@ def _moved(old: Centres, new: Centres, rel_tol: float) -> bool:
     return False
 
 
+def _passes(fits: list[Centres]) -> list[list[Centres]]:
+    """Group centre sets so each pass carries at most :data:`CENTRE_VALUES_PER_PASS`."""
+    groups: list[list[Centres]] = []
+    size = 0
+    for fit in fits:
+        values = len(fit) * len(fit[0])
+        if groups and size + values <= CENTRE_VALUES_PER_PASS:
+            groups[-1].append(fit)
+            size += values
+        else:
+            groups.append([fit])
+            size = values
+    return groups
+
+
 def fit_reproducible_many(
     vectors: DataFrame,
     ks: Sequence[int],
@@ -342,7 +375,9 @@ def fit_reproducible_many(
     for _ in range(max_iter):
         if not active:
             break
-        sums = _cluster_sums_many(vectors, [centres[k] for k in active], column)
+        sums = []
+        for group in _passes([centres[k] for k in active]):
+            sums.extend(_cluster_sums_many(vectors, group, column))
         still = []
         for k, stats in zip(active, sums):
             new = _means(centres[k], stats)
@@ -432,12 +467,15 @@ def cost_curve(
             fitted = [(k, by_k[k]) for k in ks]
         else:
             fitted = [(k, fit_kmeans(points, k, max_iter, seed, column, checked=True)) for k in ks]
-        costs = {
-            r["fit"]: r["wsse"]
-            for r in labelled(points, [c for _, c in fitted], column)
-            .groupBy("fit").agg(F.sum("sq_dist").alias("wsse")).collect()
-        }
-        rows = [(k, float(costs.get(i) or 0.0)) for i, (k, _) in enumerate(fitted)]
+        costs: list[float] = []
+        for group in _passes([c for _, c in fitted]):
+            found = {
+                r["fit"]: r["wsse"]
+                for r in labelled(points, group, column)
+                .groupBy("fit").agg(F.sum("sq_dist").alias("wsse")).collect()
+            }
+            costs.extend(float(found.get(i) or 0.0) for i in range(len(group)))
+        rows = [(k, cost) for (k, _), cost in zip(fitted, costs)]
     finally:
         cached.unpersist()
     schema = StructType([
