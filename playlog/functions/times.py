@@ -16,8 +16,14 @@ _MAX_PART = 1_000_000
 """Larger month, day or time parts are treated as unparseable, not rolled over."""
 
 
-def _part(raw: Column, group: int) -> Column:
-    return F.regexp_extract(raw, _SHAPE, group).try_cast("int")
+def _part(raw: Column, index: int) -> Column:
+    """The ``index``-th digit run (0-based) of the leading date-time shape.
+
+    The shape is matched once per row: every part splits the same matched
+    prefix, a common subexpression that code generation evaluates once.
+    """
+    matched = F.regexp_extract(raw, _SHAPE, 0)
+    return F.get(F.split(matched, "[-: ]", -1), index).try_cast("int")
 
 
 def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool = False) -> Column:
@@ -29,8 +35,8 @@ def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool =
     reads an hour written as 12 as 0 of the same day, as a 12-hour clock
     pattern without a marker does. Unparseable text gives null.
     """
-    year, month, day = _part(raw, 1), _part(raw, 2), _part(raw, 3)
-    hour, minute, second = _part(raw, 4), _part(raw, 5), _part(raw, 6)
+    year, month, day = _part(raw, 0), _part(raw, 1), _part(raw, 2)
+    hour, minute, second = _part(raw, 3), _part(raw, 4), _part(raw, 5)
     if noon_as_midnight:
         hour = F.when(hour == 12, F.lit(0)).otherwise(hour)
     in_range = (
@@ -44,7 +50,7 @@ def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool =
         F.lit(1), F.lit(0), F.lit(0), F.lit(0),
     )
     offset = F.make_dt_interval(day - 1, hour, minute, second.cast("decimal(18,6)"))
-    lenient_value = F.when(raw.rlike(_SHAPE) & in_range, first_of_month + offset)
+    lenient_value = F.when((F.regexp_extract(raw, _SHAPE, 0) != "") & in_range, first_of_month + offset)
     if lenient:
         return lenient_value
     exact = (

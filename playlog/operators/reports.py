@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog import FEATURES
-from playlog.functions import field, is_header, split_value
 from playlog.operators.kmeans import Centres, assign
 from playlog.operators.profiles import play_counts, profile_vectors
-from playlog.sources.logs import classify
+from playlog.sources.logs import judge
 
 
 def invalid_profiles(profiles: DataFrame) -> DataFrame:
@@ -99,39 +98,26 @@ def merge_assignments(old: DataFrame, fresh: DataFrame) -> DataFrame:
 def log_line_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, headers, good, bad, non-positive track ids and repeated good lines.
 
-    Lines are judged in one scan; repeats are counted per ``(file, value)``
-    among good lines, and the per-file counts meet in a join of two
-    per-file tables.
+    A line's verdict depends only on its text, so lines are first counted per
+    ``(file_name, value)`` (combined map-side, so repeated lines cost one row
+    each) and every distinct line is judged once. One more aggregation per
+    file sums the counts; a good line seen ``n`` times in a file adds
+    ``n - 1`` repeats.
     """
-    header = is_header(field(split_value(F.col("value")), 0))
-    per_file = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(header).alias("header_lines"),
-    )
-    judged = classify(lines)
-    good = judged.where(F.col("reason").isNull())
-    judged_counts = judged.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
-        F.count_if(F.col("reason").isNull()).alias("good_lines"),
-        F.count_if(F.col("reason").isNull() & (F.col("track_id") <= 0))
-        .alias("nonpositive_tracks"),
-    )
-    repeats = (
-        good.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_name").agg(F.sum(F.col("_n") - 1).alias("repeated_lines"))
-    )
-    zero = F.lit(0).cast("bigint")
-    return (
-        per_file.join(judged_counts, "file_name", "left")
-        .join(repeats, "file_name", "left")
-        .select(
-            "file_name",
-            F.col("lines").cast("bigint").alias("lines"),
-            F.col("header_lines").cast("bigint").alias("header_lines"),
-            F.coalesce(F.col("good_lines").cast("bigint"), zero).alias("good_lines"),
-            F.coalesce(F.col("bad_lines").cast("bigint"), zero).alias("bad_lines"),
-            F.coalesce(F.col("nonpositive_tracks").cast("bigint"), zero)
-            .alias("nonpositive_tracks"),
-            F.coalesce(F.col("repeated_lines").cast("bigint"), zero).alias("repeated_lines"),
-        )
+    counted = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    judged = judge(counted, keep=("file_name", "value", "n"))
+    body = ~F.col("header")
+    good = body & F.col("reason").isNull()
+    n = F.col("n")
+
+    def total(condition: Column, amount: Column = n) -> Column:
+        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0)).cast("bigint")
+
+    return judged.groupBy("file_name").agg(
+        F.sum(n).cast("bigint").alias("lines"),
+        total(F.col("header")).alias("header_lines"),
+        total(good).alias("good_lines"),
+        total(body & F.col("reason").isNotNull()).alias("bad_lines"),
+        total(good & (F.col("track_id") <= 0)).alias("nonpositive_tracks"),
+        total(good, n - 1).alias("repeated_lines"),
     )

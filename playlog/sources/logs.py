@@ -122,14 +122,20 @@ def bad_reason(
     )
 
 
-def classify(lines: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
-    """Every non-header line, typed, with ``reason`` null for good lines.
+def judge(
+    lines: DataFrame,
+    noon_as_midnight: bool = False,
+    keep: tuple[str, ...] = ("file_name", "line_no", "value"),
+) -> DataFrame:
+    """Every line, headers included, with ``header``, typed fields and ``reason``.
 
-    Columns: the detection columns, ``value`` and ``reason``.
+    ``reason`` is null for good lines and for headers. ``keep`` names the
+    input columns passed through unchanged; ``value`` is always read.
     """
-    parts = with_fields(lines).where(~is_header(F.col("f0")))
+    parts = with_fields(lines)
     typed = parts.select(
-        "file_name", "line_no", "value", "n_fields", "f0", "f1", "f2",
+        *keep, "n_fields", "f0", "f1", "f2",
+        is_header(F.col("f0")).alias("header"),
         parse_timestamp(F.col("f0"), True, noon_as_midnight).alias("created_at"),
         parse_id(F.col("f1")).alias("source_id"),
         parse_id(F.col("f2")).alias("track_id"),
@@ -138,9 +144,34 @@ def classify(lines: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
         F.col("n_fields"), F.col("f0"), F.col("f1"), F.col("f2"),
         F.col("created_at"), F.col("source_id"), F.col("track_id"),
     )
-    return typed.select(
-        "file_name", "line_no", "value", "created_at", "source_id", "track_id",
-        reason.alias("reason"),
+    judged = F.struct(
+        "header", "created_at", "source_id", "track_id",
+        F.when(~F.col("header"), reason).alias("reason"),
+    )
+    return _evaluated_once(typed.select(*keep, judged.alias("_judged")), "_judged")
+
+
+def _evaluated_once(df: DataFrame, struct_name: str) -> DataFrame:
+    """Unpack ``struct_name`` through a generator so its fields are computed once.
+
+    Catalyst pushes a filter below projections by substituting their
+    expressions, so a filter on ``reason`` would re-run the split and every
+    parse inside the filter once per reference, and again in the projection.
+    A generator's output cannot be substituted, so filters on the unpacked
+    fields test the computed values; filters on the passed-through columns
+    still reach the scan. Both stay in the same code-generated stage.
+    """
+    rest = [c for c in df.columns if c != struct_name]
+    return df.select(*rest, F.inline(F.array(F.col(struct_name))))
+
+
+def classify(lines: DataFrame, noon_as_midnight: bool = False) -> DataFrame:
+    """Every non-header line, typed, with ``reason`` null for good lines.
+
+    Columns: the detection columns, ``value`` and ``reason``.
+    """
+    return judge(lines, noon_as_midnight).where(~F.col("header")).select(
+        "file_name", "line_no", "value", "created_at", "source_id", "track_id", "reason",
     )
 
 
