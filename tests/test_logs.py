@@ -117,3 +117,60 @@ def test_ingest_routes_both_tables_in_one_write(spark, tmp_path):
 def test_ingest_plan_has_no_shuffle(spark):
     plan = logs.good_detections(lines_frame(spark, SMALL_LOG))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan
+
+
+def test_filters_on_reason_test_the_computed_value(spark):
+    lines = lines_frame(spark, SMALL_LOG + [value for value, _, _ in EDGE_LINES])
+    plan = logs.quarantine(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan
+    filters = [row for row in plan.splitlines() if "Filter" in row and "reason" in row]
+    assert filters and all("split(" not in row for row in filters)
+
+
+def test_filters_on_file_name_still_reach_the_scan(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    lines_frame(spark, SMALL_LOG).union(lines_frame(spark, SMALL_LOG, "g.psv")).write.parquet(path)
+    judged = logs.classify(spark.read.parquet(path)).where("file_name = 'g.psv'")
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,g.psv)]" in plan
+    assert judged.count() == 6
+
+
+def test_line_quality_matches_a_line_by_line_count(spark):
+    from playlog.operators.reports import log_line_quality
+
+    # Made-up files: repeats of good, bad and header lines, a non-positive
+    # track id, and a file with nothing but a header.
+    files = {
+        "a.psv": SMALL_LOG + SMALL_LOG[1:3] + ["", "", "2015-08-01 02:00:00|3|0"] * 2,
+        "b.psv": [value for value, _, _ in EDGE_LINES] * 3,
+        "c.psv": ["created_at|audio_source_id|track_id"],
+    }
+    frames = [lines_frame(spark, values, name) for name, values in files.items()]
+    lines = frames[0].union(frames[1]).union(frames[2])
+    judged = {
+        (r["file_name"], r["line_no"]): r
+        for r in logs.classify(lines).collect()
+    }
+    want = {}
+    for name, values in files.items():
+        seen, row = set(), [0, 0, 0, 0, 0, 0]
+        for i, value in enumerate(values, start=1):
+            row[0] += 1
+            verdict = judged.get((name, i))
+            if verdict is None:
+                row[1] += 1
+            elif verdict["reason"] is None:
+                row[2] += 1
+                row[4] += verdict["track_id"] <= 0
+                row[5] += value in seen
+                seen.add(value)
+            else:
+                row[3] += 1
+        want[name] = tuple(row)
+    got = {
+        r["file_name"]: (r["lines"], r["header_lines"], r["good_lines"], r["bad_lines"],
+                         r["nonpositive_tracks"], r["repeated_lines"])
+        for r in log_line_quality(lines).collect()
+    }
+    assert got == want
