@@ -9,32 +9,33 @@ Spark's ``_SUCCESS`` marker), so a failed write leaves the table as it was.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_OWN_FOLDERS: dict[str, str] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    A local session without one gets a fresh temporary folder, set on the
-    session; a cluster session must name a shared folder.
+    A local session without one gets a fresh temporary folder, remembered for
+    the life of the application; a cluster session must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="playlog-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if context.applicationId not in _OWN_FOLDERS:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = f"file://{tempfile.mkdtemp(prefix='playlog-')}"
+        context.setCheckpointDir(folder)
+        _OWN_FOLDERS[context.applicationId] = folder
+    return _OWN_FOLDERS[context.applicationId]
 
 
 def new_output(spark: SparkSession, name: str) -> str:
@@ -42,35 +43,22 @@ def new_output(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/playlog/{name}-{uuid.uuid4().hex}"
 
 
-def _local(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
-
-
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark itself would use for ``path``, and the path."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty when it does not exist."""
-    local = _local(path)
-    if local is not None:
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = _file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
