@@ -24,8 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Rows that share that id are equal to the pipeline, and one of them stays;
-    rows without an id can't be named and all stay.
+    Rows without an id can't be named and stay.
     """
     groups = simhash.near_duplicates(docs)
     others = groups.where("doc_id <> component_id").select("doc_id")
