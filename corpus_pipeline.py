@@ -38,8 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.mixed(mixing.mix(sized, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)).select(docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mixed(docs, mixing.mix(sized, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

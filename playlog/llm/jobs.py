@@ -16,9 +16,11 @@ from playlog.llm import (
     licenses,
     mixing,
     neighbours,
+    passages,
     quality,
     secrets,
     simhash,
+    suffixes,
     token_files,
 )
 from playlog.plans.inputs import table
@@ -76,6 +78,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return neighbours.search(index, vectors.where("vec_id % 100 = 0"), k)
 
 
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without repeated strings of 200 bytes."""
+    cut = suffixes.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without repeated passages of 35 words."""
+    cut = passages.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return licenses.scan(table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -107,16 +107,24 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     )
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of :func:`mix` in reading order, one row for each copy.
+def mixed(docs: DataFrame, taken: DataFrame) -> DataFrame:
+    """The documents that :func:`mix` takes, with all their columns, once for each copy.
 
-    A range sort by finish time. Where it stops is already settled: at the
-    level where the budget is used, every queue has just reached its target.
+    ``taken`` is its result for the same ``doc_id``. The copies are range-sorted
+    by finish time. Where the order stops is already settled: at the level where
+    the budget is used, every queue has just reached its target. Rows that share
+    an id are all taken as often as the one taken most.
     """
-    again = F.col("finish_time") + F.col("_copy") * F.col("source_size") / F.col("weight")
+    pass_time = F.col("source_size") / F.col("weight")
+    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: F.col("finish_time") + n * pass_time)
+    plan = (
+        taken.where("copies > 0")
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.max_by(times, F.struct("copies", "finish_time")).alias("_times"))
+    )
     return (
-        docs.where("copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        .orderBy(again, "doc_id", "_copy")
-        .drop("_copy")
+        docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
+        .withColumn("_time", F.explode("_times"))
+        .orderBy("_time", "doc_id")
+        .select(docs.columns)
     )

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 SHARD_TOKENS = 1_000_000
 """Ids from which a shard is closed; a longer document has a shard of its own."""
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 """Words whose ids a worker remembers before it starts afresh."""
 MIN_PAIRS = 64
 """Occurrences from which a pair is worth a rule."""
 BATCH_RULES = 2048
-MAX_PASSES = 8
+MAX_PASSES = 5
 
 SHARD = (
     "part int, shard int, doc_ids array<long>, doc_symbols array<int>, doc_tokens array<int>,"
@@ -33,6 +33,9 @@ SHARD = (
 )
 
 
+_MARK = " \x01 "
+
+
 class _Words(dict):
     """Numbers for words; the new ones are listed until they are encoded."""
 
@@ -55,6 +58,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        marks = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.breaks = marks if len(marks) == 1 else None
         self.cached = cached
         self._reset()
 
@@ -66,10 +71,7 @@ class Encoder:
 
     def _learn(self) -> None:
         new, self.words.new = self.words.new, []
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(sizes.sum()))
+        flat, sizes = self._tokens([w.decode("utf-8", "replace") for w in new])
         for name, used, more in (("ids", self.used, len(flat)), ("ends", self.count, len(new))):
             old = getattr(self, name)
             if used + more > len(old):
@@ -80,6 +82,19 @@ class Encoder:
         self.ends[self.count : self.count + len(new)] = self.used + np.cumsum(sizes)
         self.used, self.count = self.used + len(flat), self.count + len(new)
 
+    def _tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        if self.breaks:
+            # One text with a mark between words is far quicker than a text for each.
+            joined = self.tokenizer.encode_batch_fast([_MARK.join(words)], add_special_tokens=False)[0].ids
+            flat = np.array(joined, dtype=np.uint32)
+            cuts = np.flatnonzero(flat == self.breaks[0])
+            if len(cuts) == len(words) - 1:  # else a word holds the mark itself
+                return np.delete(flat, cuts), np.diff(cuts, prepend=-1, append=len(flat)) - 1
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        return np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(sizes.sum())), sizes
+
     def encode(self, text: bytes) -> np.ndarray:
         if self.count > self.cached:
             self._reset()
@@ -133,11 +148,17 @@ def compress(ids: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if not accepted:
             break
         known = np.array(sorted(accepted), dtype=np.uint64)
-        place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-        hit = np.flatnonzero((known[place] == pairs) & inner)
-        halves = np.stack([known >> np.uint64(32), known & np.uint64(0xFFFFFFFF)]).astype(np.int64) - first
+        halves = np.stack([known >> np.uint64(32), known & np.uint64(0xFFFFFFFF)]).astype(np.int64)
+        can = np.zeros((2, first + len(rules)), dtype=bool)
+        can[0, halves[0]] = can[1, halves[1]] = True
+        numbers = symbols.astype(np.int64)
+        hit = np.flatnonzero(can[0, numbers[:-1]] & can[1, numbers[1:]] & inner)
+        place = np.minimum(np.searchsorted(known, pairs[hit]), len(known) - 1)
+        same = known[place] == pairs[hit]
+        hit, place = hit[same], place[same]
+        halves -= first
         sizes = np.where(halves >= 0, np.append(lengths, 1)[np.maximum(halves, 0)], 1).sum(axis=0)
-        symbols[hit] = place[hit].astype(np.uint64) + np.uint64(first + len(rules))
+        symbols[hit] = place.astype(np.uint64) + np.uint64(first + len(rules))
         keep = np.ones(len(symbols), dtype=bool)
         keep[hit + 1] = False
         ends = np.concatenate([[0], np.cumsum(keep)])[ends]
