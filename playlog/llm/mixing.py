@@ -59,16 +59,16 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
-    """Add ``source_size``, ``target``, ``copies`` and ``finish_time`` to every document.
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``finish_time`` of every document.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``; other columns stay as they
-    are. ``copies`` is how often the mix takes the document, 0 for one that is
+    ``docs`` has the first three; other columns are left out. ``copies`` is how often the mix takes the document, 0 for one that is
     left out; ``finish_time`` is that of its first copy. A source stops at the
     document whose middle passes its target. Order comes from a hash of the id,
     so reruns agree. A large source is cut by that hash into buckets that are
     ordered apart, so none needs a task of its own. Documents of size 0 cost
     nothing; those of a source without any words are taken once.
     """
+    docs = docs.select("doc_id", "source", "size")
     totals = docs.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).alias("_buckets"),
@@ -123,8 +123,9 @@ def mixed(docs: DataFrame, taken: DataFrame) -> DataFrame:
         .agg(F.max_by(times, F.struct("copies", "finish_time")).alias("_times"))
     )
     return (
-        docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
+        docs.select("doc_id", F.struct("*").alias("_row"))  # whatever its columns are called
+        .join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
         .withColumn("_time", F.explode("_times"))
         .orderBy("_time", "doc_id")
-        .select(docs.columns)
+        .select("_row.*")
     )
