@@ -12,25 +12,27 @@ from pyspark.sql import functions as F
 HEADER_FIRST_FIELD = "created_at"
 """First field of a header line, after unquoting."""
 
-_PIPE_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^-?[0-9]+$"
+_FIELD = r'\|((?:[^"|]++|"[^"]*+"?+)*+)'
+"""A '|' and the field after it. Nothing is tried twice, so any number of quotes is fine."""
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def split_value(value: Column) -> Column:
     """All fields of a line as ``array<string>``, quotes not yet removed.
 
-    Lines without a double quote take the plain split; only quoted lines pay
-    for the quote-aware pattern. An empty line is one empty field and a
-    trailing '|' adds an empty field.
+    Quotes are paired from the start of the line, so an odd one hides only the
+    '|' after it. Lines without a double quote take the plain split; only
+    quoted lines pay for the quote-aware pattern. An empty line is one empty
+    field and a trailing '|' adds an empty field.
     """
     plain = F.split(value, r"\|", -1)
-    quoted = F.split(value, _PIPE_OUTSIDE_QUOTES, -1)
+    quoted = F.regexp_extract_all(F.concat(F.lit("|"), value), F.lit(_FIELD), 1)
     return F.when(F.instr(value, '"') > 0, quoted).otherwise(plain)
 
 
 def unquote(field: Column) -> Column:
     """Drop one pair of enclosing double quotes from a field."""
-    return F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
 
 
 def field(parts: Column, index: int) -> Column:

@@ -86,7 +86,7 @@ def _sq_dist_sql(
 ) -> str:
     if unroll:
         terms = [
-            f"(`{column}`[{i}] - {_num(c)}) * (`{column}`[{i}] - {_num(c)})"
+            f"power(coalesce(get(`{column}`, {i}), 0D) - {_num(c)}, 2)"
             for i, c in enumerate(centre)
         ]
         return " + ".join(terms)
@@ -234,26 +234,20 @@ def read_centres(centres: DataFrame) -> Centres:
     return [list(r["center"]) for r in rows]
 
 
-POINTS_PER_PARTITION = 1_000_000
-"""Largest point set that a fit scans as one partition, so it needs no shuffle."""
-
-
 def cached_points(vectors: DataFrame, column: str = "features") -> tuple[DataFrame, DataFrame]:
     """Persist and validate the points; return ``(cached, working)``.
 
-    ``cached`` is what to unpersist afterwards. ``working`` is what the fit
-    scans: for up to :data:`POINTS_PER_PARTITION` points it reads the cache as
-    one partition, so each Lloyd step is a single stage with no exchange;
-    larger point sets keep their partitions.
+    ``cached`` is what to unpersist afterwards, ``working`` what the fit scans.
+    The points are rebalanced once, so Spark sizes the partitions by their
+    bytes: each pass over a few points takes few tasks, over many points many.
     """
-    cached = vectors.select("source_id", column).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = vectors.select("source_id", column).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, _ = check_vectors(cached, column)
+        check_vectors(cached, column)
     except Exception:
         cached.unpersist()
         raise
-    working = cached.coalesce(1) if rows <= POINTS_PER_PARTITION else cached
-    return cached, working
+    return cached, cached
 
 
 def _cluster_sums_many(
@@ -268,7 +262,7 @@ def _cluster_sums_many(
     flat = labelled(vectors, fits, column)
     base = [F.count(F.lit(1)).alias("members"), F.sum("sq_dist").alias("cost")]
     if width <= UNROLL_MAX_DIMS:
-        sums = [F.expr(f"sum(v[{i}])").alias(f"s{i}") for i in range(width)]
+        sums = [F.expr(f"sum(coalesce(get(v, {i}), 0D))").alias(f"s{i}") for i in range(width)]
         rows = flat.groupBy("fit", "cluster").agg(*base, *sums).collect()
         coords = [[r[f"s{i}"] for i in range(width)] for r in rows]
     else:
@@ -430,7 +424,7 @@ def fit_kmeans(
     points, instead of failing. Always seeded, so a rerun on the same
     partitioning gives the same model.
     """
-    _, width = check_vectors(vectors, column)
+    width = vectors.agg(F.max(F.size(column))).first()[0] if checked else check_vectors(vectors, column)[1]
     padded = F.concat(F.col(column), F.array_repeat(F.lit(0.0), F.lit(width) - F.size(column)))
     points = vectors.select(array_to_vector(padded).alias("_vec"))
     model = KMeans(

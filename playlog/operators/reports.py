@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog import FEATURES
 from playlog.operators.kmeans import Centres, assign
-from playlog.operators.profiles import play_counts, profile_vectors
+from playlog.operators.profiles import pair_counts, play_counts, profile_vectors
 from playlog.sources.logs import judge
 
 
@@ -121,3 +121,72 @@ def log_line_quality(lines: DataFrame) -> DataFrame:
         total(good & (F.col("track_id") <= 0)).alias("nonpositive_tracks"),
         total(good, n - 1).alias("repeated_lines"),
     )
+
+
+def cluster_profile_means(assignments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per cluster: its sources with a profile and the mean of each feature over them."""
+    labels = assignments.select("source_id", "cluster")
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    return profiles.join(labels, "source_id").groupBy("cluster").agg(F.count("*").alias("sources"), *means)
+
+
+def track_popularity(detections: DataFrame) -> DataFrame:
+    """Plays and different sources of every track, counted per source and track first."""
+    return pair_counts(detections).groupBy("track_id").agg(
+        F.sum("plays").alias("plays"), F.count("*").alias("sources")
+    )
+
+
+def hourly_play_volume(detections: DataFrame) -> DataFrame:
+    """Plays of every source in each of the 24 hours of the day, 0 where it was silent."""
+    hours = F.array(*[F.count_if(F.hour("created_at") == h) for h in range(24)])
+    by_source = detections.groupBy("source_id").agg(hours.alias("_hours"))
+    return by_source.select("source_id", F.posexplode("_hours").alias("hour", "plays"))
+
+
+def cluster_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sources in both label tables whose cluster differs."""
+    before = old.select("source_id", F.col("cluster").alias("old_cluster"))
+    after = new.select("source_id", F.col("cluster").alias("new_cluster"))
+    return before.join(after, "source_id").where("old_cluster <> new_cluster")
+
+
+def cluster_top_tracks(assignments: DataFrame, detections: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` tracks that most sources of each cluster play.
+
+    ``all_sources`` counts every source that plays the track, so a hit that is
+    played everywhere can be told from a track typical of the cluster.
+    """
+    pairs = pair_counts(detections)
+    counts = (
+        pairs.join(assignments.select("source_id", "cluster"), "source_id")
+        .groupBy("cluster", "track_id")
+        .agg(F.count("*").alias("sources"), F.sum("plays").alias("plays"))
+    )
+    order = Window.partitionBy("cluster").orderBy(F.desc("sources"), F.desc("plays"), "track_id")
+    leading = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    everywhere = pairs.groupBy("track_id").agg(F.count("*").alias("all_sources"))
+    return leading.join(everywhere, "track_id").select(
+        "cluster", "rank", "track_id", "sources", "plays", "all_sources"
+    )
+
+
+def market_cluster_report(assignments: DataFrame, sources: DataFrame, detections: DataFrame) -> DataFrame:
+    """Sources, stations and plays per market and cluster, with the cluster's share of the market.
+
+    Sources that aren't listed share the market null with those whose market is unknown.
+    """
+    plays = detections.groupBy("source_id").agg(F.count("*").alias("_plays"))
+    found = (
+        assignments.select("source_id", "cluster")
+        .join(sources.select("source_id", "station", "market"), "source_id", "left")
+        .join(plays, "source_id", "left")
+        .groupBy("market", "cluster")
+        .agg(
+            F.count("*").alias("sources"),
+            F.count_distinct("station").alias("stations"),
+            F.coalesce(F.sum("_plays"), F.lit(0)).alias("plays"),
+        )
+    )
+    share = F.col("sources") / F.sum("sources").over(Window.partitionBy("market"))
+    return found.withColumn("market_share", share)

@@ -219,6 +219,55 @@ FORMAT_ASSIGNMENTS_SQL = """
 SELECT CAST(source_id AS VARCHAR) || ',' || CAST(cluster AS VARCHAR) AS line FROM assignments
 """
 
+CLUSTER_PROFILE_MEANS_SQL = f"""
+SELECT cluster, count(*) AS sources, avg(log_plays) AS log_plays, avg(log_unique) AS log_unique,
+       avg(plays_per_min) AS plays_per_min, avg(unique_per_min) AS unique_per_min,
+       avg(weekend_plays) AS weekend_plays
+FROM assignments JOIN ({SOURCE_PROFILES_SQL}) USING (source_id)
+GROUP BY cluster
+"""
+
+TRACK_POPULARITY_SQL = """
+SELECT track_id, count(*) AS plays, count(DISTINCT source_id) AS sources
+FROM detections
+GROUP BY track_id
+"""
+
+HOURLY_PLAY_VOLUME_SQL = """
+SELECT source_id, h::INTEGER AS hour, count(*) FILTER (WHERE hour(created_at) = h) AS plays
+FROM detections, range(24) AS hours(h)
+GROUP BY source_id, h
+"""
+
+CLUSTER_DRIFT_SQL = """
+SELECT source_id, o.cluster AS old_cluster, n.cluster AS new_cluster
+FROM previous_assignments o JOIN assignments n USING (source_id)
+WHERE o.cluster <> n.cluster
+"""
+
+CLUSTER_TOP_TRACKS_SQL = """
+SELECT cluster,
+       row_number() OVER (
+           PARTITION BY cluster
+           ORDER BY count(DISTINCT source_id) DESC, count(*) DESC, track_id
+       )::INTEGER AS rank,
+       track_id, count(DISTINCT source_id) AS sources, count(*) AS plays, any_value(n) AS all_sources
+FROM detections
+JOIN assignments USING (source_id)
+JOIN (SELECT track_id, count(DISTINCT source_id) AS n FROM detections GROUP BY track_id) USING (track_id)
+GROUP BY cluster, track_id
+QUALIFY rank <= 20
+"""
+
+MARKET_CLUSTER_REPORT_SQL = """
+SELECT market, cluster, count(*) AS sources, count(DISTINCT station) AS stations,
+       coalesce(sum(n), 0)::BIGINT AS plays, count(*) / sum(count(*)) OVER (PARTITION BY market) AS market_share
+FROM assignments
+LEFT JOIN sources USING (source_id)
+LEFT JOIN (SELECT source_id, count(*) AS n FROM detections GROUP BY source_id) USING (source_id)
+GROUP BY market, cluster
+"""
+
 ORACLES: dict[str, str] = {
     "play_counts": PLAY_COUNTS_SQL,
     "source_profiles": SOURCE_PROFILES_SQL,
@@ -242,4 +291,10 @@ ORACLES: dict[str, str] = {
     "format_assignments": FORMAT_ASSIGNMENTS_SQL,
     "write_assignments": FORMAT_ASSIGNMENTS_SQL,
     "write_assignments_parallel": FORMAT_ASSIGNMENTS_SQL,
+    "cluster_profile_means": CLUSTER_PROFILE_MEANS_SQL,
+    "track_popularity": TRACK_POPULARITY_SQL,
+    "hourly_play_volume": HOURLY_PLAY_VOLUME_SQL,
+    "cluster_drift": CLUSTER_DRIFT_SQL,
+    "cluster_top_tracks": CLUSTER_TOP_TRACKS_SQL,
+    "market_cluster_report": MARKET_CLUSTER_REPORT_SQL,
 }

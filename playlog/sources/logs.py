@@ -9,7 +9,7 @@ whole-stage-codegen stage, and the work grows linearly with the log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import (
@@ -20,6 +20,7 @@ from playlog.functions import (
     parse_timestamp,
     split_value,
 )
+from playlog.sources.tables import folder_path, new_output
 
 LINE_COLUMNS = ["file_name", "line_no", "value"]
 DETECTION_COLUMNS = [
@@ -27,6 +28,11 @@ DETECTION_COLUMNS = [
     "day", "hour", "minute", "weekday",
 ]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "value", "reason"]
+INGESTED = (
+    "file_name string, line_no bigint, value string, created_at timestamp_ntz, source_id bigint,"
+    " track_id bigint, day int, hour int, minute int, weekday int, reason string, table string"
+)
+"""Schema of both outputs of an ingest."""
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,21 +41,34 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Pipe-delimited text files as ``file_name, line_no, value`` rows.
+    """All text files under a folder as ``file_name, line_no, value`` rows.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers
-    are exact; files of a play log are small (tens of thousands of lines), and
-    many files spread over many tasks.
+    ``file_name`` is relative to the folder. LF, CR LF or CR ends a line, and
+    blank lines count. Large files are read in blocks by several tasks, so the
+    lines are first stored with their place in the block; the line counts of the
+    blocks before then give the line numbers.
     """
-    files = (
-        spark.read.option("wholetext", "true").text(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value",
+    )
+    landed = new_output(spark, "log-text")
+    lines.write.parquet(landed)
+    lines = spark.read.schema(lines.schema).parquet(landed)
+    blocks = lines.groupBy("_file", "_block").agg(
+        F.count("*").alias("_lines"), F.min("_row").alias("_first")
+    )
+    so_far = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_block"))
+    shift = (so_far - F.col("_lines") - F.col("_first") + 1).alias("_shift")
+    root = F.lit(folder_path(spark, path))
+    file = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    below = file.substr(F.instr(file, root) + F.length(root) + 1, F.length(file))
+    name = F.when(below != "", below).otherwise(F.substring_index(file, "/", -1))
+    return lines.join(blocks.select("_file", "_block", shift), ["_file", "_block"]).select(
+        name.alias("file_name"), (F.col("_row") + F.col("_shift")).alias("line_no"), "value"
     )
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select(
-        "file_name",
-        F.posexplode(lines).alias("pos", "value"),
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -218,9 +237,9 @@ def ingest(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_ingested(spark: SparkSession, path: str, table: str = "detections") -> DataFrame:
-    """Read back one side of :func:`ingest` with its own columns."""
+    """Read back one side of :func:`ingest` with its own columns; no rows if nothing went there."""
     columns = DETECTION_COLUMNS if table == "detections" else QUARANTINE_COLUMNS
-    return spark.read.parquet(f"{path}/table={table}").select(*columns)
+    return spark.read.schema(INGESTED).parquet(path).where(F.col("table") == table).select(*columns)
 
 
 def strict_detections(lines: DataFrame) -> DataFrame:
@@ -233,7 +252,7 @@ def strict_detections(lines: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("bad play-log line ("), F.col("reason"), F.lit(") at "),
         F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
-        F.lit(": "), F.substring(F.col("value"), 1, 500),
+        F.lit(": "), F.col("value"),
     )
     guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
     return checked.where(guard.cast("boolean")).select(

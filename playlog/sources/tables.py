@@ -43,22 +43,28 @@ def new_output(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/playlog/{name}-{uuid.uuid4().hex}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that Spark itself would use for ``path``, and the path."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def folder_path(spark: SparkSession, path: str) -> str:
+    """The path without its scheme and host, as it stands in the names of the files below."""
+    fs, jpath = file_system(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty when it does not exist."""
-    fs, jpath = _file_system(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _file_system(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 

@@ -120,3 +120,19 @@ def test_update_step_keeps_empty_centre(spark):
 def test_elbow_picks_the_bend():
     curve = [(2, 100.0), (4, 30.0), (6, 20.0), (8, 15.0), (10, 12.0)]
     assert km.elbow(curve) == 4
+
+
+@pytest.mark.parametrize("width", [3, 16, 17])
+def test_short_vectors_at_every_width(spark, width):
+    rng = np.random.default_rng(width)
+    points = rng.normal(size=(40, width))
+    sizes = np.append(width, rng.integers(1, width + 1, 39))
+    points[np.arange(width) >= sizes[:, None]] = 0
+    rows = [(i, p[:n].tolist()) for i, (p, n) in enumerate(zip(points, sizes))]
+    vectors = spark.createDataFrame(rows, "source_id bigint, features array<double>")
+    centres, _ = km.fit_reproducible(vectors, 4)
+    want, labels, away = brute_lloyd(list(range(40)), points, 4)
+    np.testing.assert_allclose(np.array(centres), want, rtol=1e-9, atol=1e-9)
+    got = {r["source_id"]: r["cluster"] for r in km.assign(vectors, centres).collect()}
+    assert [got[i] for i in range(40)] == labels.tolist()
+    assert km.wsse_value(vectors, km.fit_kmeans(vectors, 4)) > 0

@@ -174,3 +174,53 @@ def test_line_quality_matches_a_line_by_line_count(spark):
         for r in log_line_quality(lines).collect()
     }
     assert got == want
+
+
+# Made-up lines that are odd or corrupted on purpose.
+STRANGE_LINES = [
+    ('2026-02-05 10:00:00|12|34|5" tape', dt.datetime(2026, 2, 5, 10), None),
+    ("2026-02-05 10:00:00|12|34|" + '"' * 100_001, dt.datetime(2026, 2, 5, 10), None),
+    ('"2026-02-05 10:00:00"|12|"34"|"a|b"|', dt.datetime(2026, 2, 5, 10), None),
+    ("999999-01-01 00:00:00|1|2", None, "bad_timestamp"),
+    ("2147483647-13-01 00:00:00|1|2", None, "bad_timestamp"),
+    ("99999999999999999999-01-01 00:00:00|1|2", None, "bad_timestamp"),
+    ("2026-02-05 10:00:9223372036854775807|1|2", None, "bad_timestamp"),
+    ("2026-02-05 10:00:1000000|1|2", dt.datetime(2026, 2, 16, 23, 46, 40), None),
+    ("2026-14-01 00:00:00|1|2", dt.datetime(2027, 2, 1), None),
+    ("2026-02-05 10:00:00|12|34\r", None, "bad_track_id"),
+]
+
+
+def test_strange_lines_never_stop_the_job(spark):
+    values = [line for line, _, _ in STRANGE_LINES]
+    got = logs.classify(lines_frame(spark, values)).orderBy("line_no").collect()
+    assert [r["reason"] for r in got] == [reason for _, _, reason in STRANGE_LINES]
+    assert [r["created_at"] for r in got if r["reason"] is None] == [t for _, t, reason in STRANGE_LINES if reason is None]
+    fields = logs.split_fields(lines_frame(spark, values)).orderBy("line_no").collect()
+    assert [r["n_fields"] for r in fields[:3]] == [4, 4, 5]
+
+
+def test_one_side_of_an_ingest_may_be_empty(spark, tmp_path):
+    for name, values, good, bad in (("a", SMALL_LOG, 6, 0), ("b", ["x"], 0, 1), ("c", [SMALL_LOG[0]], 0, 0)):
+        out = f"file://{tmp_path}/{name}"
+        logs.ingest(lines_frame(spark, values), out)
+        assert logs.read_ingested(spark, out, "detections").count() == good
+        assert logs.read_ingested(spark, out, "quarantine").count() == bad
+
+
+def test_text_files_get_exact_line_numbers(spark, tmp_path):
+    """However small the blocks are that a file is read in."""
+    lines = [f"line {i}" * (i % 9) for i in range(500)]
+    (tmp_path / "day 1").mkdir()
+    for name, end in (("day 1/a.psv", "\n"), ("day 1/b.psv", "\r\n"), ("c.psv", "\r")):
+        (tmp_path / name).write_bytes((end.join(lines) + end + end).encode())
+    (tmp_path / "empty.psv").write_bytes(b"")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("100", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = logs.read_log_text(spark, f"file://{tmp_path}").orderBy("file_name", "line_no").collect()
+            want = [(f, i + 1, v) for f in ("c.psv", "day 1/a.psv", "day 1/b.psv") for i, v in enumerate([*lines, ""])]
+            assert [tuple(r) for r in rows] == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
