@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 _SHAPE = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
 _EXACT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-_LAST_YEAR = 9999
-_BEYOND = 400_000_000_000
-"""Seconds that lead past the last year from any start; more needn't be told apart."""
+_LIMITS = (9_999, 120_000, 3_700_000, 90_000_000, 5_400_000_000, 320_000_000_000)
+"""Largest year, and more months, days, hours, minutes and seconds than 9999 years have."""
 
 
 def _part(raw: Column, index: int) -> Column:
@@ -27,14 +26,6 @@ def _part(raw: Column, index: int) -> Column:
     return F.get(F.split(matched, "[-: ]", -1), index).try_cast("bigint")
 
 
-def _seconds(day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    """Seconds from the start of the month, or null beyond the 64-bit range."""
-    total = day - 1
-    for part, size in ((hour, 24), (minute, 60), (second, 60)):
-        total = F.try_add(F.try_multiply(total, F.lit(size).cast("bigint")), part)
-    return total
-
-
 def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool = False) -> Column:
     """Parse log timestamp text into ``timestamp_ntz`` in whole seconds.
 
@@ -42,23 +33,26 @@ def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool =
     trailing text; ``lenient=False`` returns a time only for exact, valid
     ``yyyy-MM-dd HH:mm:ss`` text with hours 00-23. ``noon_as_midnight=True``
     reads an hour written as 12 as 0 of the same day, as a 12-hour clock
-    pattern without a marker does. Unparseable text, and a time outside the
-    years 1 to 9999, give null.
+    pattern without a marker does. Unparseable text gives null, as does a part
+    that alone leads past the year 9999.
     """
-    year, month, day = _part(raw, 0), _part(raw, 1), _part(raw, 2)
-    hour, minute, second = _part(raw, 3), _part(raw, 4), _part(raw, 5)
+    parts = [_part(raw, i) for i in range(len(_LIMITS))]
+    in_range = F.regexp_extract(raw, _SHAPE, 0) != ""
+    for part, limit in zip(parts, _LIMITS):
+        in_range = in_range & (part <= limit)
+    year, month, day, hour, minute, second = parts
     if noon_as_midnight:
         hour = F.when(hour == 12, F.lit(0)).otherwise(hour)
-    months = F.try_add(F.try_multiply(year, F.lit(12).cast("bigint")), month - 1)
-    # Both values are cut to a range that can't overflow; what was cut is past the last year.
-    months = F.least(months, F.lit(12 * (_LAST_YEAR + 1)).cast("bigint"))
-    seconds = F.least(_seconds(day, hour, minute, second), F.lit(_BEYOND))
+    months = month - 1
     first_of_month = F.try_make_timestamp_ntz(
-        F.floor(months / 12).cast("int"), (F.pmod(months, F.lit(12)) + 1).cast("int"),
+        (year + F.floor(months / 12)).cast("int"),
+        (F.pmod(months, F.lit(12)) + 1).cast("int"),
         F.lit(1), F.lit(0), F.lit(0), F.lit(0),
     )
-    value = first_of_month + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
-    lenient_value = F.when(F.year(value).between(1, _LAST_YEAR), value)
+    offset = F.make_dt_interval(
+        (day - 1).cast("int"), hour.cast("int"), F.lit(0), (minute * 60 + second).cast("decimal(18,6)")
+    )
+    lenient_value = F.when(in_range, first_of_month + offset)
     if lenient:
         return lenient_value
     exact = (
