@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -200,7 +201,10 @@ def expander(rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> Callabl
     return expand
 
 
-_ENCODERS: dict[str, Encoder] = {}
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """The encoder that all tasks of a worker use in turn, so that words stay known."""
+    return Encoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -213,7 +217,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), 0
-        encoder = _ENCODERS.setdefault(tokenizer, Encoder(tokenizer))
+        encoder = shared_encoder(tokenizer)
         ids, texts, size = [], [], 0
 
         def shard() -> pd.DataFrame:
