@@ -167,7 +167,10 @@ def build_index(vectors: DataFrame, members: int, shard_rows: int = SHARD_ROWS)
     placed = nodes.join(shards, F.size("v") == F.col("width")).withColumn(
         "shard", F.pmod(F.xxhash64("v"), "shards").cast("int")
     )
-    return stored(placed.groupBy("width", "shard").applyInPandas(build, schema), "graphs")
+    # A graph takes long to build from few bytes: a fixed number of partitions keeps Spark from joining small ones.
+    amount = shards.agg(F.sum("shards")).first()[0] or 1
+    spread = placed.repartition(4 * amount, "width", "shard")
+    return stored(spread.groupBy("width", "shard").applyInPandas(build, schema), "graphs")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, width: int = SEARCH_WIDTH) -> DataFrame:
