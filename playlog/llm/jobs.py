@@ -130,7 +130,7 @@ def fit_quality(spark: SparkSession, data_dir: str) -> quality.Model:
     labels = table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull())
     good = labels.where("quality = 1").select("doc_id")
     prior = labels.agg(F.avg("quality")).first()[0]
-    return quality.fit(docs.join(good, "doc_id", "left_semi"), docs.join(good, "doc_id", "left_anti"), 0.5 if prior is None else prior)
+    return quality.fit(docs, good, 0.5 if prior is None else prior)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

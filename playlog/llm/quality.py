@@ -81,10 +81,12 @@ def fit_rows(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     return Model(mean, scale, w)
 
 
-def fit(positives: DataFrame, unlabelled: DataFrame, prior: float, rows: int = SAMPLE_ROWS) -> Model:
+def fit(docs: DataFrame, positives: DataFrame, prior: float, rows: int = SAMPLE_ROWS) -> Model:
     """Fit on at most ``rows`` documents of each kind, those with the smallest id hashes.
 
-    Both frames have ``doc_id`` and ``text``. Only features reach the driver.
+    ``docs`` has ``doc_id`` and ``text``, ``positives`` the ``doc_id`` of trusted
+    documents; all others are unlabelled. Only ids are joined and sorted: the
+    chosen ones, ``rows`` at most, are sent to the texts. Only features reach the driver.
     Without any positive or unlabelled document every score equals the prior.
     """
 
@@ -92,15 +94,16 @@ def fit(positives: DataFrame, unlabelled: DataFrame, prior: float, rows: int = S
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).tobytes())
 
-    def sample(docs: DataFrame) -> np.ndarray:
-        chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        texts = docs.join(chosen.distinct(), "doc_id", "left_semi").select(
+    def sample(how: str) -> np.ndarray:
+        ids = docs.select("doc_id").join(positives.select("doc_id"), "doc_id", how)
+        chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+        texts = docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(
             "doc_id", encoded(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("row")
         )
         got = sorted((r["doc_id"] is None, r["doc_id"], bytes(r["row"])) for r in texts.collect())
         return np.frombuffer(b"".join(r[2] for r in got), dtype=np.float32).reshape(-1, N_FEATURES)
 
-    good, rest = sample(positives), sample(unlabelled)
+    good, rest = sample("left_semi"), sample("left_anti")
     if not len(good) or not len(rest):
         share = min(max(prior, 1e-6), 1 - 1e-6)
         flat = np.zeros(N_FEATURES)

@@ -31,11 +31,11 @@ def test_positives_and_a_prior_are_enough():
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    model = quality.fit(docs, docs, 0.5)
+    model = quality.fit(docs, docs.where("doc_id % 2 = 0"), 0.5)
     scores = [r[0] for r in docs.select(quality.score(F.col("text"), model)).collect()]
     assert len(scores) == docs.count()
     assert all(0 <= s <= 1 for s in scores)
-    empty = quality.fit(docs.limit(0), docs, 0.25)
+    empty = quality.fit(docs, docs.limit(0), 0.25)
     assert [r[0] for r in docs.select(quality.score(F.col("text"), empty)).collect()] == pytest.approx([0.25] * docs.count())
 
 
