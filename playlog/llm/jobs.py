@@ -22,6 +22,7 @@ from playlog.llm import (
     simhash,
     suffixes,
     token_files,
+    whitening,
 )
 from playlog.plans.inputs import table
 from playlog.sources.tables import new_output
@@ -141,3 +142,21 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT == 0, F.lit(False)).alias("held_out"),
         quality.score(F.col("text"), fit_quality(spark, data_dir)).alias("score"),
     ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every whitened component of every usable embedding, with its share of the variance."""
+    vectors = table(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding"))).select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    done = vectors.select("vec_id", whitening.whitened(F.col("embedding"), model).alias("found")).select("vec_id", "found.*")
+    error = whitening.identity_error(done, "components", len(model.explained))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return done.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
