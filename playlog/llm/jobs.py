@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm import (
@@ -17,6 +17,7 @@ from playlog.llm import (
     mixing,
     neighbours,
     passages,
+    personal_data,
     quality,
     secrets,
     simhash,
@@ -160,3 +161,19 @@ def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of pattern matches, and all spans."""
+    found = personal_data.find(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        rank = personal_data.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.PATTERNS),
+        F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
