@@ -99,18 +99,21 @@ _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
 def _located(text: Column, found: Column, pattern: str) -> Column:
     """Place, value and context of each match; ``found`` has their texts."""
-    gaps = F.split(text, pattern, -1)
-
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["gap"])
-        end = start + F.length(match["value"])
-        here = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), F.right(match["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(here)).alias("out"))
-
-    none = F.array().cast(_FOUND)
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda s: s["out"])
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+
+    def add(state: Column, lengths: Column) -> Column:
+        start = state["at"] + lengths["gap"]
+        # A list in a string, which is much cheaper to append to than an array.
+        return F.struct((start + lengths["value"]).alias("at"), F.concat(state["starts"], start.cast("string"), F.lit(" ")).alias("starts"))
+
+    lengths = F.zip_with(found, gaps, lambda v, g: F.struct(F.length(v).alias("value"), F.length(g).alias("gap")))
+    listed = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), add, lambda s: F.rtrim(s["starts"]))
+    matches = F.arrays_zip(F.split(listed, " ").cast("array<int>").alias("start"), found.alias("value"), gaps.alias("gap"))
+    placed = F.transform(matches, lambda m: F.struct(
+        m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"),
+        F.right(m["gap"], F.lit(CONTEXT)).alias("before"),
+    ))
+    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(_FOUND))
 
 
 def _counts(kind: str, value: Column) -> Column:
