@@ -33,8 +33,8 @@ def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool =
     trailing text; ``lenient=False`` returns a time only for exact, valid
     ``yyyy-MM-dd HH:mm:ss`` text with hours 00-23. ``noon_as_midnight=True``
     reads an hour written as 12 as 0 of the same day, as a 12-hour clock
-    pattern without a marker does. Unparseable text gives null, as does a part
-    that alone leads past the year 9999.
+    pattern without a marker does. Unparseable text gives null, as does a time
+    outside the years 1 to 9999.
     """
     parts = [_part(raw, i) for i in range(len(_LIMITS))]
     in_range = F.regexp_extract(raw, _SHAPE, 0) != ""
@@ -52,7 +52,8 @@ def parse_timestamp(raw: Column, lenient: bool = True, noon_as_midnight: bool =
     offset = F.make_dt_interval(
         (day - 1).cast("int"), hour.cast("int"), F.lit(0), (minute * 60 + second).cast("decimal(18,6)")
     )
-    lenient_value = F.when(in_range, first_of_month + offset)
+    moved = F.when(in_range, first_of_month + offset)
+    lenient_value = F.when(F.year(moved).between(1, 9999), moved)
     if lenient:
         return lenient_value
     exact = (

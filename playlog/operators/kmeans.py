@@ -2,46 +2,39 @@
 
 Two ways to fit:
 
-- :func:`fit_kmeans` runs ``pyspark.ml``'s k-means (k-means|| start from a
-  seed, Lloyd iterations in the JVM) and returns its centres.
-- :func:`fit_reproducible` runs Lloyd's algorithm as DataFrame aggregations
-  from a start every engine can reproduce: the k rows with the smallest
-  lower-case hex MD5 of the decimal ``source_id``, numbered in that order.
-  Each iteration assigns every point to its nearest centre (lowest number on
-  an exact tie) and moves each centre to its members' mean; an empty centre
-  keeps its place. It stops when no centre moves or after ``max_iter``.
-
-Centres are small (k rows of the vector width), so they travel to the
-executors inside the plan as one constant and come back to the driver as k
-sums per iteration; the points never leave the executors. Assignment is a
-projection (no join), and the per-iteration update aggregates map-side, so
-each iteration is one scan of the cached points and one tiny shuffle.
+- :func:`fit_kmeans` starts k-means|| from a seed.
+- :func:`fit_reproducible` starts where every engine can start: at the k rows
+  with the smallest lower-case hex MD5 of the decimal ``source_id``, numbered in
+  that order. Each iteration assigns every point to its nearest centre (lowest
+  number on an exact tie) and moves each centre to its members' mean; an empty
+  centre keeps its place. It stops when no centre moves or after ``max_iter``.
+
+Both run MLlib's loop over cached points in the JVM, one small job an
+iteration. The vectors are meant to be narrow, such as behaviour profiles; only
+the k centres reach the Spark driver. Long and sparse vectors have
+:mod:`playlog.operators.sparse_kmeans`.
 """
 
 from __future__ import annotations
 
 import math
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.mllib.clustering import KMeans as LloydKMeans
+from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 Centres = list[list[float]]
 
-UNROLL_MAX_DIMS = 16
-"""Up to this width, distances are unrolled into plain arithmetic (code-generated)."""
-
-CENTRE_VALUES_PER_PASS = 500_000
-"""Most centre coordinates one pass carries; larger sweeps split into several passes."""
-
-UNROLL_MAX_TERMS = 128
-"""Most unrolled terms in one expression; more would overflow a generated method."""
+PARALLEL_FITS = 4
+"""Fits of a cost curve that run at the same time over the cached points."""
 
 COST_CURVE_KS = tuple(range(2, 19, 2))
 """Cluster counts of a cost curve: 2, 4, ..., 18."""
@@ -76,135 +69,37 @@ def check_vectors(vectors: DataFrame, column: str = "features") -> tuple[int, in
     return stats["rows"], stats["max_width"]
 
 
-def _num(x: float) -> str:
-    """A double as exact Spark SQL literal text (shortest round-trip form)."""
-    return repr(float(x)).upper() + "D"
-
-
-def _sq_dist_sql(
-    column: str, centre: Sequence[float], unroll: bool, ref: str | None, tail: str | None
-) -> str:
-    if unroll:
-        terms = [
-            f"power(coalesce(get(`{column}`, {i}), 0D) - {_num(c)}, 2)"
-            for i, c in enumerate(centre)
-        ]
-        return " + ".join(terms)
-    point = ref if ref is not None else "array(" + ", ".join(_num(c) for c in centre) + ")"
-    prefix = (
-        f"aggregate(zip_with(`{column}`, slice({point}, 1, size(`{column}`)), "
-        f"(a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x)"
-    )
-    if tail is None:
-        return prefix
-    return f"{prefix} + element_at({tail}, size(`{column}`) + 1)"
-
-
-def nearest_sql(
-    centres: Centres, column: str = "features", unroll: bool | None = None,
-    table: str | None = None, tails: str | None = None,
-) -> str:
-    """SQL text of ``struct(sq_dist, cluster)`` for the nearest centre.
-
-    The expression is handed to Spark as one SQL string: the JVM parses it in
-    one call, where building it column by column from Python would cost a
-    round trip per node. Exact ties go to the lowest cluster number, because
-    structs compare field by field. With ``table``, an SQL expression of the
-    centres as ``array<array<double>>``, wide centres are read from it instead
-    of being spelled out, and ``tails`` (suffix sums of each centre's squared
-    coordinates) adds the distance of a point's implicit zero tail.
-    """
-    if unroll is None:
-        unroll = len(centres[0]) <= UNROLL_MAX_DIMS
-    candidates = [
-        f"named_struct('sq_dist', "
-        f"{_sq_dist_sql(column, c, unroll, None if table is None else f'{table}[{j}]', None if tails is None else f'{tails}[{j}]')}, "
-        f"'cluster', {j})"
-        for j, c in enumerate(centres)
-    ]
-    return candidates[0] if len(candidates) == 1 else "least(" + ", ".join(candidates) + ")"
-
-
-def nearest(centres: Centres, column: str = "features") -> Column:
-    """``struct(sq_dist, cluster)`` of the nearest centre; lowest number on a tie."""
-    return F.expr(nearest_sql(centres, column))
-
-
-def _suffix_squares(centre: Sequence[float]) -> list[float]:
-    """``out[i]`` = sum of squares of ``centre[i:]``; ``len(centre) + 1`` entries."""
-    out = [0.0] * (len(centre) + 1)
-    for i in range(len(centre) - 1, -1, -1):
-        out[i] = out[i + 1] + float(centre[i]) * float(centre[i])
-    return out
-
-
-def labelled(vectors: DataFrame, fits: list[Centres], column: str = "features") -> DataFrame:
-    """Each point under each centre set: ``source_id, v, fit, cluster, sq_dist``.
-
-    Narrow centres are spelled out in the expression, so the distance is
-    code-generated arithmetic. Wide centres (playlist vectors) travel as one
-    ``array<array<array<double>>>`` value from a one-row scalar subquery,
-    which Spark evaluates once and hands to every task as a constant. The
-    values reach the JVM as one bound JSON parameter (no Python worker), are
-    checkpointed so the plan carries a file reference rather than the text,
-    and each is referenced once, by a lambda over the centres. A wide
-    point may be shorter than the centres: its missing tail counts as zeros,
-    added from each centre's suffix sums of squares, so a short playlist
-    costs its own length, not the width of the longest one.
+def labelled(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
+    """Each point with its nearest centre: ``source_id, v, cluster, sq_dist``.
+
+    Exact ties go to the lowest cluster number, because structs compare field by
+    field. The centres are one constant beside the plan, not part of its text,
+    so every pass runs the same compiled code. A point shorter than the centres
+    ends in zeros.
     """
-    spark = vectors.sparkSession
-    width = len(fits[0][0])
-    unroll = width <= UNROLL_MAX_DIMS and width * sum(map(len, fits)) <= UNROLL_MAX_TERMS
-    if unroll:
-        labels = "array(" + ", ".join(
-            f"named_struct('fit', {f}, 'best', {nearest_sql(c, column, True)})"
-            for f, c in enumerate(fits)
-        ) + ")"
-        return spark.sql(
-            f"SELECT source_id, v, b.fit AS fit, b.best.cluster AS cluster, "
-            f"b.best.sq_dist AS sq_dist "
-            f"FROM (SELECT source_id, `{column}` AS v, explode({labels}) AS b FROM {{points}})",
-            points=vectors,
-        )
-    centres = spark.sql(
-        "SELECT from_json(:c, 'array<array<array<double>>>') AS c, "
-        "from_json(:t, 'array<array<array<double>>>') AS t",
-        args={
-            "c": json.dumps([[[float(x) for x in c] for c in fit] for fit in fits]),
-            "t": json.dumps([[_suffix_squares(c) for c in fit] for fit in fits]),
-        },
-    ).checkpoint(eager=True)
-    distance = (
-        "aggregate(zip_with(v, slice(ct.c, 1, size(v)), (a, b) -> (a - b) * (a - b)), "
-        "0D, (acc, x) -> acc + x) + element_at(ct.t, size(v) + 1)"
-    )
-    per_fit = (
-        "transform(zip_with(cs, ts, (c, t) -> named_struct('cs', c, 'ts', t)), "
-        "(fit_ct, f) -> named_struct('fit', f, 'best', "
-        "array_min(transform(zip_with(fit_ct.cs, fit_ct.ts, "
-        "(c, t) -> named_struct('c', c, 't', t)), (ct, j) -> "
-        f"named_struct('sq_dist', {distance}, 'cluster', j)))))"
-    )
-    return spark.sql(
-        f"SELECT source_id, v, b.fit AS fit, b.best.cluster AS cluster, "
-        f"b.best.sq_dist AS sq_dist FROM ("
-        f"SELECT source_id, v, explode({per_fit}) AS b FROM ("
-        f"SELECT source_id, `{column}` AS v, (SELECT c FROM {{centres}}) AS cs, "
-        f"(SELECT t FROM {{centres}}) AS ts FROM {{points}}))",
-        points=vectors, centres=centres,
+    distance = "aggregate(zip_with(v, c, (a, b) -> (coalesce(a, 0D) - b) * (coalesce(a, 0D) - b)), 0D, (s, x) -> s + x)"
+    return vectors.sparkSession.sql(
+        f"SELECT source_id, v, best.cluster, best.sq_dist FROM (SELECT source_id, v, array_min(transform("
+        f"from_json(:centres, 'array<array<double>>'), (c, j) -> named_struct('sq_dist', {distance}, 'cluster', j)"
+        f")) AS best FROM (SELECT source_id, `{column}` AS v FROM {{points}}))",
+        args={"centres": _json(centres)}, points=vectors,
     )
 
 
+def _json(centres: Centres) -> str:
+    return json.dumps([[float(x) for x in c] for c in centres])
+
+
 def assign(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
     """``source_id, cluster, sq_dist`` for every point; ids stay on their rows."""
-    return labelled(vectors, [centres], column).select(
+    return labelled(vectors, centres, column).select(
         "source_id", F.col("cluster").cast("int").alias("cluster"), "sq_dist"
     )
 
 
 def wsse(vectors: DataFrame, centres: Centres, column: str = "features") -> DataFrame:
     """One row, ``wsse``: summed squared distance of every point to its nearest centre."""
-    return labelled(vectors, [centres], column).agg(
+    return labelled(vectors, centres, column).agg(
         F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("wsse")
     )
 
@@ -234,10 +129,9 @@ def read_centres(centres: DataFrame) -> Centres:
     return [list(r["center"]) for r in rows]
 
 
-def cached_points(vectors: DataFrame, column: str = "features") -> tuple[DataFrame, DataFrame]:
-    """Persist and validate the points; return ``(cached, working)``.
+def cached_points(vectors: DataFrame, column: str = "features") -> DataFrame:
+    """Persist and validate the points of a fit; the caller unpersists them.
 
-    ``cached`` is what to unpersist afterwards, ``working`` what the fit scans.
     The points are rebalanced once, so Spark sizes the partitions by their
     bytes: each pass over a few points takes few tasks, over many points many.
     """
@@ -247,47 +141,24 @@ def cached_points(vectors: DataFrame, column: str = "features") -> tuple[DataFra
     except Exception:
         cached.unpersist()
         raise
-    return cached, cached
-
-
-def _cluster_sums_many(
-    vectors: DataFrame, fits: list[Centres], column: str = "features"
-) -> list[dict[int, tuple[int, list[float], float]]]:
-    """For several centre sets at once, per cluster: members, sums and cost.
-
-    One pass over the points serves every fit: each point is labelled under
-    each centre set, and one aggregation by ``(fit, cluster)`` sums them.
-    """
-    width = len(fits[0][0])
-    flat = labelled(vectors, fits, column)
-    base = [F.count(F.lit(1)).alias("members"), F.sum("sq_dist").alias("cost")]
-    if width <= UNROLL_MAX_DIMS:
-        sums = [F.expr(f"sum(coalesce(get(v, {i}), 0D))").alias(f"s{i}") for i in range(width)]
-        rows = flat.groupBy("fit", "cluster").agg(*base, *sums).collect()
-        coords = [[r[f"s{i}"] for i in range(width)] for r in rows]
-    else:
-        padded = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v")))
-        rows = flat.groupBy("fit", "cluster").agg(
-            *base, Summarizer.sum(array_to_vector(padded)).alias("sums")
-        ).collect()
-        coords = [r["sums"].toArray().tolist() for r in rows]
-    out: list[dict[int, tuple[int, list[float], float]]] = [{} for _ in fits]
-    for r, c in zip(rows, coords):
-        out[r["fit"]][r["cluster"]] = (r["members"], c, r["cost"])
-    return out
+    return cached
 
 
 def cluster_stats(
     vectors: DataFrame, centres: Centres, column: str = "features"
 ) -> dict[int, tuple[int, list[float], float]]:
     """Per cluster: members, coordinate sums and summed squared distance."""
-    return _cluster_sums_many(vectors, [centres], column)[0]
+    sums = [F.expr(f"sum(coalesce(get(v, {i}), 0D))") for i in range(len(centres[0]))]
+    rows = labelled(vectors, centres, column).groupBy("cluster").agg(
+        F.count(F.lit(1)), F.sum("sq_dist"), F.array(*sums)
+    )
+    return {cluster: (members, total, cost) for cluster, members, cost, total in rows.collect()}
 
 
 def _means(centres: Centres, sums: dict[int, tuple[int, list[float], float]]) -> Centres:
     updated = []
     for j, old in enumerate(centres):
-        if j in sums and sums[j][0] > 0:
+        if j in sums:
             members, total, _ = sums[j]
             updated.append([s / members for s in total])
         else:
@@ -327,87 +198,42 @@ def initial_centres(vectors: DataFrame, k: int, column: str = "features") -> Cen
     return [list(r[column]) + [0.0] * (width - len(r[column])) for r in rows]
 
 
-def _moved(old: Centres, new: Centres, rel_tol: float) -> bool:
-    for a, b in zip(old, new):
-        for x, y in zip(a, b):
-            if x != y and abs(x - y) > rel_tol * max(abs(x), abs(y)):
-                return True
-    return False
+def _padded(column: str, width: int) -> Column:
+    return F.concat(F.col(column), F.array_repeat(F.lit(0.0), F.lit(width) - F.size(column)))
 
 
-def _passes(fits: list[Centres]) -> list[list[Centres]]:
-    """Group centre sets so each pass carries at most :data:`CENTRE_VALUES_PER_PASS`."""
-    groups: list[list[Centres]] = []
-    size = 0
-    for fit in fits:
-        values = len(fit) * len(fit[0])
-        if groups and size + values <= CENTRE_VALUES_PER_PASS:
-            groups[-1].append(fit)
-            size += values
-        else:
-            groups.append([fit])
-            size = values
-    return groups
+def fit_reproducible(vectors: DataFrame, k: int = 8, max_iter: int = 100, column: str = "features") -> Centres:
+    """Centres of the deterministic fit.
 
+    ``vectors`` should be persisted by the caller. Centres that move by rounding
+    errors alone count as unmoved.
+    """
+    start = initial_centres(vectors, k, column)
+    if not start or max_iter < 1:
+        return start
+    points = vectors.select(_padded(column, len(start[0]))).rdd.map(lambda row: row[0])
+    largest = max(math.hypot(*c) for c in start)
+    model = LloydKMeans.train(
+        points, len(start), maxIterations=max_iter, epsilon=1e-12 * largest, initialModel=KMeansModel(start)
+    )
+    return [[float(x) for x in c] for c in model.clusterCenters]
 
-def fit_reproducible_many(
-    vectors: DataFrame,
-    ks: Sequence[int],
-    max_iter: int = 100,
-    column: str = "features",
-    rel_tol: float = 1e-12,
-) -> dict[int, Centres]:
-    """Deterministic Lloyd's k-means for several k at once; centres per k.
 
-    Each k runs exactly as a fit of its own (MD5-ordered start, its own
-    stopping point); the fits still running share one pass over the points
-    per iteration. ``vectors`` should be persisted by the caller.
-    """
-    start = initial_centres(vectors, max(ks), column)
-    centres = {k: [list(c) for c in start[:k]] for k in ks}
-    active = list(dict.fromkeys(ks))
-    for _ in range(max_iter):
-        if not active:
-            break
-        sums = []
-        for group in _passes([centres[k] for k in active]):
-            sums.extend(_cluster_sums_many(vectors, group, column))
-        still = []
-        for k, stats in zip(active, sums):
-            new = _means(centres[k], stats)
-            if _moved(centres[k], new, rel_tol):
-                still.append(k)
-            centres[k] = new
-        active = still
-    return centres
-
-
-def fit_reproducible(
-    vectors: DataFrame,
-    k: int = 8,
-    max_iter: int = 100,
-    column: str = "features",
-    rel_tol: float = 1e-12,
-    checked: bool = False,
-) -> tuple[Centres, int]:
-    """Deterministic Lloyd's k-means; returns the final centres and iterations run.
+def fit_with_members(
+    vectors: DataFrame, k: int = 8, max_iter: int = 100, column: str = "features"
+) -> list[tuple[int, list[float], int, float]]:
+    """``(cluster, centre, members, cost)`` of the deterministic fit.
 
-    A centre counts as unmoved when every coordinate changes by at most
-    ``rel_tol`` relative, which absorbs summation-order noise between runs.
-    ``vectors`` should be persisted by the caller: each iteration scans it.
+    Members and cost are those of the assignment that the centres are the means
+    of, also where the fit ends at ``max_iter`` with centres still moving.
     """
-    if not checked:
-        check_vectors(vectors, column)
-    centres = initial_centres(vectors, k, column)
-    iterations = 0
-    for _ in range(max_iter):
-        iterations += 1
-        new = _means(centres, cluster_stats(vectors, centres, column))
-        moved = _moved(centres, new, rel_tol)
-        centres = new
-        if not moved:
-            break
-    return centres, iterations
+    before = fit_reproducible(vectors, k, max_iter - 1, column)
+    stats = cluster_stats(vectors, before, column)
+    centres = _means(before, stats)
+    away = F.expr("aggregate(zip_with(v, get(c, cluster), (a, b) -> (coalesce(a, 0D) - b) * (coalesce(a, 0D) - b)), 0D, (s, x) -> s + x)")
+    members = labelled(vectors, before, column).withColumn("c", F.from_json(F.lit(_json(centres)), "array<array<double>>"))
+    costs = dict(members.groupBy("cluster").agg(F.sum(away)).collect())
+    return [(j, c, stats[j][0] if j in stats else 0, costs.get(j, 0.0)) for j, c in enumerate(centres)]
 
 
 def fit_kmeans(
@@ -425,8 +251,7 @@ def fit_kmeans(
     partitioning gives the same model.
     """
     width = vectors.agg(F.max(F.size(column))).first()[0] if checked else check_vectors(vectors, column)[1]
-    padded = F.concat(F.col(column), F.array_repeat(F.lit(0.0), F.lit(width) - F.size(column)))
-    points = vectors.select(array_to_vector(padded).alias("_vec"))
+    points = vectors.select(array_to_vector(_padded(column, width)).alias("_vec"))
     model = KMeans(
         k=k, maxIter=max_iter, seed=seed, featuresCol="_vec", solver="row"
     ).fit(points)
@@ -438,6 +263,17 @@ def wsse_value(vectors: DataFrame, centres: Centres, column: str = "features") -
     return float(wsse(vectors, centres, column).first()["wsse"])
 
 
+def curve(spark: SparkSession, ks: Iterable[int], cost: Callable[[int], float]) -> DataFrame:
+    """``k, wsse`` with the cost of a fit for each k, several fits at a time."""
+    ks = list(ks)
+    with ThreadPool(PARALLEL_FITS) as pool:
+        costs = pool.map(inheritable_thread_target(spark)(cost), ks, chunksize=1)
+    schema = StructType([
+        StructField("k", IntegerType(), False), StructField("wsse", DoubleType(), False)
+    ])
+    return spark.createDataFrame(list(zip(ks, costs)), schema)
+
+
 def cost_curve(
     vectors: DataFrame,
     ks: Iterable[int] = COST_CURVE_KS,
@@ -448,43 +284,28 @@ def cost_curve(
 ) -> DataFrame:
     """``k, wsse`` for each k: the cost of a fresh fit with that many centres.
 
-    The points are persisted once for the whole sweep. Deterministic fits of
-    all k share each pass over the points; all costs are computed from the
-    final centres in one more pass.
+    The points are persisted once for the whole sweep.
     """
-    spark = vectors.sparkSession
-    ks = list(ks)
-    cached, points = cached_points(vectors, column)
-    try:
+    points = cached_points(vectors, column)
+
+    def cost(k: int) -> float:
         if reproducible:
-            by_k = fit_reproducible_many(points, ks, max_iter, column)
-            fitted = [(k, by_k[k]) for k in ks]
-        else:
-            fitted = [(k, fit_kmeans(points, k, max_iter, seed, column, checked=True)) for k in ks]
-        costs: list[float] = []
-        for group in _passes([c for _, c in fitted]):
-            found = {
-                r["fit"]: r["wsse"]
-                for r in labelled(points, group, column)
-                .groupBy("fit").agg(F.sum("sq_dist").alias("wsse")).collect()
-            }
-            costs.extend(float(found.get(i) or 0.0) for i in range(len(group)))
-        rows = [(k, cost) for (k, _), cost in zip(fitted, costs)]
+            return wsse_value(points, fit_reproducible(points, k, max_iter, column), column)
+        return wsse_value(points, fit_kmeans(points, k, max_iter, seed, column, checked=True), column)
+
+    try:
+        return curve(vectors.sparkSession, ks, cost)
     finally:
-        cached.unpersist()
-    schema = StructType([
-        StructField("k", IntegerType(), False), StructField("wsse", DoubleType(), False)
-    ])
-    return spark.createDataFrame(rows, schema)
+        points.unpersist()
 
 
-def elbow(curve: Sequence[tuple[int, float]]) -> int:
+def elbow(costs: Sequence[tuple[int, float]]) -> int:
     """The k of a cost curve farthest below the chord from its first to last point.
 
     Both axes are scaled to [0, 1] first; a flat or two-point curve gives its
     first k.
     """
-    points = sorted(curve)
+    points = sorted(costs)
     if len(points) < 3:
         return points[0][0]
     (k0, c0), (k1, c1) = points[0], points[-1]

@@ -40,10 +40,10 @@ def cluster_and_write(
     """
     spark = vectors.sparkSession
     out = new_output(spark, name)
-    cached, points = km.cached_points(vectors)
+    points = km.cached_points(vectors)
     try:
         if reproducible:
-            centres, _ = km.fit_reproducible(points, k, max_iter, checked=True)
+            centres = km.fit_reproducible(points, k, max_iter)
         else:
             centres = km.fit_kmeans(points, k, max_iter, seed, checked=True)
         labels = km.assign(points, centres)
@@ -52,20 +52,20 @@ def cluster_and_write(
         model = km.centres_frame(spark, centres).withColumn("wsse", F.lit(cost))
         model.write.mode("errorifexists").parquet(f"{out}/model")
     finally:
-        cached.unpersist()
+        points.unpersist()
     return sinks.read_assignments(spark, f"{out}/labels")
 
 
 def _centres_of_fit(vectors: DataFrame, reproducible: bool = False) -> DataFrame:
     spark = vectors.sparkSession
-    cached, points = km.cached_points(vectors)
+    points = km.cached_points(vectors)
     try:
         if reproducible:
-            centres, _ = km.fit_reproducible(points, K, MAX_ITER, checked=True)
+            centres = km.fit_reproducible(points, K, MAX_ITER)
         else:
             centres = km.fit_kmeans(points, K, MAX_ITER, SEED, checked=True)
     finally:
-        cached.unpersist()
+        points.unpersist()
     return km.centres_frame(spark, centres)
 
 
@@ -109,16 +109,11 @@ def kmeans_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_reproducible_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final centres, member counts and per-centre cost of the deterministic fit."""
-    cached, points = km.cached_points(_profile_points(inputs.source_profiles(spark, data_dir)))
+    points = km.cached_points(_profile_points(inputs.source_profiles(spark, data_dir)))
     try:
-        centres, _ = km.fit_reproducible(points, K, MAX_ITER, checked=True)
-        sums = km.cluster_stats(points, centres)
+        rows = km.fit_with_members(points, K, MAX_ITER)
     finally:
-        cached.unpersist()
-    rows = [
-        (j, c, sums.get(j, (0, None, 0.0))[0], float(sums.get(j, (0, None, 0.0))[2] or 0.0))
-        for j, c in enumerate(centres)
-    ]
+        points.unpersist()
     return spark.createDataFrame(
         rows, "cluster int, center array<double>, members bigint, wsse double"
     )
@@ -178,12 +173,12 @@ def playlist_clusters_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def behavior_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of centres and summed squared distance of a behaviour fit."""
     vectors = _profile_points(pf.source_profiles(inputs.detections(spark, data_dir)))
-    cached, points = km.cached_points(vectors)
+    points = km.cached_points(vectors)
     try:
         centres = km.fit_kmeans(points, K, MAX_ITER, SEED, checked=True)
         cost = km.wsse_value(points, centres)
     finally:
-        cached.unpersist()
+        points.unpersist()
     return spark.createDataFrame([(len(centres), cost)], "centers int, wsse double")
 
 

@@ -43,7 +43,7 @@ def test_reproducible_fit_matches_numpy(spark, dims):
     ids = list(range(1000, 1000 + len(points)))
     want_centres, want_labels, want_d = brute_lloyd(ids, points, 8)
     vectors = frame(spark, ids, points)
-    centres, _ = km.fit_reproducible(vectors, 8, 100)
+    centres = km.fit_reproducible(vectors, 8, 100)
     np.testing.assert_allclose(np.array(centres), want_centres, rtol=1e-9, atol=1e-9)
     got = {r["source_id"]: (r["cluster"], r["sq_dist"]) for r in km.assign(vectors, centres).collect()}
     for i, label, d in zip(ids, want_labels, want_d):
@@ -63,20 +63,32 @@ def test_short_vectors_count_as_zero_padded(spark):
     ids = [i for i, _ in rows]
     want_centres, want_labels, _ = brute_lloyd(ids, padded, 5)
     short = spark.createDataFrame(rows, "source_id bigint, features array<double>")
-    centres, _ = km.fit_reproducible(short, 5, 100)
+    centres = km.fit_reproducible(short, 5, 100)
     np.testing.assert_allclose(np.array(centres), want_centres, rtol=1e-9, atol=1e-12)
     got = {r["source_id"]: r["cluster"] for r in km.assign(short, centres).collect()}
     assert [got[i] for i in ids] == list(want_labels)
 
 
-def test_sweep_equals_single_fits(spark):
+def test_curve_has_the_cost_of_each_fit(spark):
     rng = np.random.default_rng(3)
     points = rng.random((40, 3)) * 5
-    vectors = frame(spark, range(40), points)
-    many = km.fit_reproducible_many(vectors, [2, 4, 6])
-    for k in (2, 4, 6):
-        single, _ = km.fit_reproducible(vectors, k, 100)
-        np.testing.assert_allclose(np.array(many[k]), np.array(single), rtol=1e-12)
+    curve = km.cost_curve(frame(spark, range(40), points), [2, 4, 6], reproducible=True)
+    for k, wsse in curve.collect():
+        assert wsse == pytest.approx(brute_lloyd(range(40), points, k)[2].sum())
+
+
+def test_centres_are_means_even_when_stopped_early(spark):
+    rng = np.random.default_rng(5)
+    points = rng.random((200, 2)) * 5
+    vectors = frame(spark, range(200), points)
+    for max_iter in (1, 2, 100):
+        fitted = km.fit_with_members(vectors, 8, max_iter)
+        want, labels, _ = brute_lloyd(range(200), points, 8, max_iter - 1)
+        for j, centre, members, cost in fitted:
+            mine = points[labels == j]
+            assert members == len(mine)
+            assert centre == pytest.approx(mine.mean(axis=0))
+            assert cost == pytest.approx(((mine - mine.mean(axis=0)) ** 2).sum())
 
 
 def test_ties_go_to_lowest_cluster(spark):
@@ -130,7 +142,7 @@ def test_short_vectors_at_every_width(spark, width):
     points[np.arange(width) >= sizes[:, None]] = 0
     rows = [(i, p[:n].tolist()) for i, (p, n) in enumerate(zip(points, sizes))]
     vectors = spark.createDataFrame(rows, "source_id bigint, features array<double>")
-    centres, _ = km.fit_reproducible(vectors, 4)
+    centres = km.fit_reproducible(vectors, 4)
     want, labels, away = brute_lloyd(list(range(40)), points, 4)
     np.testing.assert_allclose(np.array(centres), want, rtol=1e-9, atol=1e-9)
     got = {r["source_id"]: r["cluster"] for r in km.assign(vectors, centres).collect()}

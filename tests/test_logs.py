@@ -186,6 +186,8 @@ STRANGE_LINES = [
     ("99999999999999999999-01-01 00:00:00|1|2", None, "bad_timestamp"),
     ("2026-02-05 10:00:9223372036854775807|1|2", None, "bad_timestamp"),
     ("2026-02-05 10:00:1000000|1|2", dt.datetime(2026, 2, 16, 23, 46, 40), None),
+    ("0000-00-00 00:00:00|1|2", None, "bad_timestamp"),
+    ("9999-12-31 24:00:00|1|2", None, "bad_timestamp"),
     ("2026-14-01 00:00:00|1|2", dt.datetime(2027, 2, 1), None),
     ("2026-02-05 10:00:00|12|34\r", None, "bad_track_id"),
 ]
