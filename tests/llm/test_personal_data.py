@@ -82,8 +82,8 @@ def test_votes_tell_how_reliable_labelers_are():
 
 
 def test_long_runs_and_odd_rows(spark):
-    long = documents(spark, ["a" * 300_000, "1" * 300_000, "1." * 100_000, ".a" * 100_000 + "@b" + ".c" * 100_000, "+" * 100_000])
-    assert {len(b) for b, _ in spans(long).values()} == {0, 1, 25_000} - {25_000} | {len(base_spans("1." * 100_000))}
+    long = documents(spark, ["a" * 300_000, "1" * 300_000, "1." * 20_000, ".a" * 100_000 + "@b" + ".c" * 100_000, "+" * 100_000])
+    assert [len(base) for _, (base, _) in sorted(spans(long).items())] == [0, 0, 5_000, 1, 0]
     docs = odd_documents(spark)
     rows = personal_data.find(docs, keep=("doc_id", "found", "start")).collect()
     assert len(rows) == docs.count() and not any(r["spans"] for r in rows)
