@@ -198,6 +198,12 @@ def initial_centres(vectors: DataFrame, k: int, column: str = "features") -> Cen
     return [list(r[column]) + [0.0] * (width - len(r[column])) for r in rows]
 
 
+def overall_mean(vectors: DataFrame, width: int, column: str = "features") -> Centres:
+    """The mean of all points as the only centre."""
+    start = [[0.0] * width]
+    return _means(start, cluster_stats(vectors, start, column))
+
+
 def _padded(column: str, width: int) -> Column:
     return F.concat(F.col(column), F.array_repeat(F.lit(0.0), F.lit(width) - F.size(column)))
 

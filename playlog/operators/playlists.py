@@ -7,29 +7,51 @@ vector logs each track id (ids are used as magnitudes), pads with zeros at
 the end to the longest playlist of the table and divides by the Euclidean
 norm, keeping an all-zero vector at zero.
 
-The vector width is set by the busiest source, so the uncapped form makes
-every row as wide as that source's play count. ``max_length`` bounds it: the
-cut to the first N plays runs as a window limit, which Spark applies per
-partition before the shuffle, so a busy source ships at most N rows from each
-partition.
+Queries that return whole playlists gather each source's plays in one row.
+Everything else works on :func:`placed_plays`: plays are counted per source and
+clock hour, and running sums of these counts place every play, so no task has
+more of a busy source to sort than one hour. A cut to the first N plays drops
+later hours before anything is sorted.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _hour(at: Column) -> Column:
+    """Number of the wall-clock hour since 1970."""
+    return F.unix_date(at.cast("date")) * 24 + F.hour(at)
+
+
+def placed_plays(detections: DataFrame, max_length: int | None = None, aligned: bool = False) -> DataFrame:
+    """``source_id, created_at, track_id, position``: where each play stands in its source's vector.
+
+    Positions count from 0 in playlist order. With ``aligned``, each clock hour
+    has as many positions as the most plays of any source in it, so that equal
+    positions mean equal times. ``max_length`` keeps the first so many positions.
+    """
+    plays = detections.select("source_id", "created_at", "track_id", _hour(F.col("created_at")).alias("hour"))
+    counts = plays.groupBy("source_id", "hour").agg(F.count(F.lit(1)).alias("plays"))
+    keys, window = ["source_id", "hour"], Window.partitionBy("source_id")
+    if aligned:  # a row for each hour of the log, whatever the number of plays
+        keys, window = ["hour"], Window.partitionBy()
+        counts = counts.groupBy("hour").agg(F.max("plays").alias("plays"))
+    before = window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, F.coalesce(F.sum("plays").over(before), F.lit(0)).alias("start"))
+    order = F.row_number().over(Window.partitionBy("source_id", "hour").orderBy("created_at", "track_id"))
+    if max_length is not None:
+        starts = starts.where(F.col("start") < max_length)
+    placed = plays.join(starts, keys).select("source_id", "created_at", "track_id", (F.col("start") + order - 1).alias("position"))
+    return placed if max_length is None else placed.where(F.col("position") < max_length)
+
+
 def first_plays(detections: DataFrame, max_length: int) -> DataFrame:
     """Each source's first ``max_length`` plays by ``(created_at, track_id)``."""
-    order = Window.partitionBy("source_id").orderBy("created_at", "track_id")
-    return (
-        detections.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= max_length)
-        .drop("_rank")
-    )
+    return placed_plays(detections, max_length).drop("position")
 
 
 def _ordered_plays(detections: DataFrame) -> DataFrame:
@@ -123,15 +145,27 @@ def l2_normalize(vectors: DataFrame, column: str = "values", output: str = "feat
     )
 
 
-def unit_playlists(detections: DataFrame, max_length: int | None = None) -> DataFrame:
-    """``source_id, features``: normalised log-track vectors before padding.
+def unit_entries(detections: DataFrame, max_length: int | None = None, aligned: bool = False) -> DataFrame:
+    """``source_id, position, value``: the normalised log-track vectors, entry by entry.
 
-    The same vectors as :func:`playlist_vectors` without the zero tail; the
-    k-means operators read a shorter array as padded with zeros, so fits on
-    these cost each source its own length instead of the busiest source's.
+    The same vectors as :func:`playlist_vectors`, or with ``aligned`` those that
+    have zeros where a source was silent instead of at the end.
     """
-    logged = log_playlists(detections, max_length)
-    return l2_normalize(logged, "values", "features").select("source_id", "features")
+    placed = placed_plays(_checked_tracks(detections), max_length, aligned)
+    return normalized(placed.select("source_id", "position", F.ln("track_id").alias("value")))
+
+
+def track_entries(detections: DataFrame) -> DataFrame:
+    """``source_id, position, value``: one equal entry for every track a source has played, at length 1."""
+    played = detections.select("source_id", F.col("track_id").alias("position")).distinct()
+    return normalized(played.withColumn("value", F.lit(1.0)))
+
+
+def normalized(entries: DataFrame) -> DataFrame:
+    """Divide every entry by the Euclidean norm of its source; zeros stay zero."""
+    norms = entries.groupBy("source_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    unit = F.when(F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(0.0)
+    return entries.join(norms, "source_id").select("source_id", "position", unit.alias("value"))
 
 
 def playlist_vectors(

@@ -133,6 +133,22 @@ def profile_vectors(profiles: DataFrame) -> DataFrame:
     )
 
 
+def hourly_vectors(detections: DataFrame) -> DataFrame:
+    """``(source_id, features)`` with 72 features: ln(1 + count) per hour of day.
+
+    First come the plays of hours 0 to 23, then the different tracks among them,
+    then those of the plays that fall on a weekend.
+    """
+    hours = pair_counts(detections.withColumn("source_id", F.struct("source_id", F.hour("created_at").alias("hour"))))
+    counts = counts_from_pairs(hours).select("source_id.*", "plays", "distinct_tracks", "weekend_plays")
+    features = [
+        F.log1p(F.sum(F.when(F.col("hour") == hour, F.col(count)).otherwise(0)))
+        for count in ("plays", "distinct_tracks", "weekend_plays")
+        for hour in range(24)
+    ]
+    return counts.groupBy("source_id").agg(F.array(*features).alias("features"))
+
+
 def normalized_profile_vectors(profiles: DataFrame) -> DataFrame:
     """Five features divided by their Euclidean norm; an all-zero row stays zero."""
     norm = F.sqrt(sum(F.col(n) * F.col(n) for n in FEATURES))

@@ -16,6 +16,7 @@ from playlog.operators import kmeans as km
 from playlog.operators import playlists as pl
 from playlog.operators import profiles as pf
 from playlog.operators import reports
+from playlog.operators import sparse_kmeans as sk
 from playlog.plans import features, inputs
 from playlog.sources import sinks
 from playlog.sources.tables import new_output
@@ -56,6 +57,34 @@ def cluster_and_write(
     return sinks.read_assignments(spark, f"{out}/labels")
 
 
+def cluster_entries_and_write(entries: DataFrame, name: str, reproducible: bool = False, k: int = K) -> DataFrame:
+    """As :func:`cluster_and_write` for sparse vectors of any length, given entry by entry.
+
+    ``<out>/model`` has a row per position with a column per centre, and
+    ``<out>/cost`` the fit's summed squared distance.
+    """
+    spark = entries.sparkSession
+    out = new_output(spark, name)
+    points = sk.cached_entries(entries)
+    try:
+        fitted = sk.fit(points, k, MAX_ITER, SEED, reproducible)
+        sinks.write_assignments(fitted.labels, f"{out}/labels")
+        fitted.centres.write.parquet(f"{out}/model")
+        spark.createDataFrame([(fitted.k, fitted.cost)], "centers int, wsse double").write.parquet(f"{out}/cost")
+        fitted.close()
+    finally:
+        points.unpersist()
+    return sinks.read_assignments(spark, f"{out}/labels")
+
+
+def _entry_cost_curve(entries: DataFrame, reproducible: bool = False) -> DataFrame:
+    points = sk.cached_entries(entries)
+    try:
+        return km.curve(entries.sparkSession, km.COST_CURVE_KS, sk.costs(points, max(km.COST_CURVE_KS), reproducible))
+    finally:
+        points.unpersist()
+
+
 def _centres_of_fit(vectors: DataFrame, reproducible: bool = False) -> DataFrame:
     spark = vectors.sparkSession
     points = km.cached_points(vectors)
@@ -76,7 +105,13 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of an 8-centre k-means fit on the playlist vectors."""
-    return _centres_of_fit(pl.unit_playlists(inputs.detections(spark, data_dir)))
+    points = sk.cached_entries(pl.unit_entries(inputs.detections(spark, data_dir)))
+    try:
+        fitted = sk.fit(points, K, MAX_ITER, SEED)
+        fitted.close()
+    finally:
+        points.unpersist()
+    return sk.dense_centres(fitted)
 
 
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +162,8 @@ def behavior_clusters_reproducible(spark: SparkSession, data_dir: str) -> DataFr
 
 def playlist_clusters_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections to playlist vectors to deterministic 8-centre labels, written as text."""
-    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
-    return cluster_and_write(vectors, "playlist-clusters-reproducible", reproducible=True)
+    entries = pl.unit_entries(inputs.detections(spark, data_dir))
+    return cluster_entries_and_write(entries, "playlist-clusters-reproducible", reproducible=True)
 
 
 def behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,22 +187,56 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections to playlist vectors to k-means labels, written as text."""
-    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
-    return cluster_and_write(vectors, "playlist-clusters")
+    return cluster_entries_and_write(pl.unit_entries(inputs.detections(spark, data_dir)), "playlist-clusters")
+
+
+def time_aligned_playlist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlist clustering with zeros where a source was silent, so that equal places mean equal hours."""
+    entries = pl.unit_entries(inputs.detections(spark, data_dir), aligned=True)
+    return cluster_entries_and_write(entries, "time-aligned-playlist-clusters")
+
+
+def shared_track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster sources by which tracks they play, each track a dimension of its own."""
+    return cluster_entries_and_write(pl.track_entries(inputs.detections(spark, data_dir)), "shared-track-clusters")
+
+
+def hourly_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour clustering on plays, distinct tracks and weekend plays per hour of day.
+
+    ``<out>/fit`` compares it with the five-feature model: each fit's summed
+    squared distance as a share of that around the overall mean.
+    """
+    out = new_output(spark, "hourly-behavior-clusters")
+    detections = inputs.detections(spark, data_dir)
+    shares = []
+    for name, vectors in (("hourly", pf.hourly_vectors(detections)), ("five features", _profile_points(pf.source_profiles(detections)))):
+        points = km.cached_points(vectors)
+        try:
+            centres = km.fit_kmeans(points, K, MAX_ITER, SEED, checked=True)
+            if name == "hourly":
+                sinks.write_assignments(km.assign(points, centres), f"{out}/labels")
+            mean = km.overall_mean(points, len(centres[0]))
+            cost, total = km.wsse_value(points, centres), km.wsse_value(points, mean)
+            shares.append((name, cost, cost / total if total else 0.0))
+        finally:
+            points.unpersist()
+    spark.createDataFrame(shares, "model string, wsse double, share double").write.parquet(f"{out}/fit")
+    return sinks.read_assignments(spark, f"{out}/labels")
 
 
 def playlist_clusters_capped(
     spark: SparkSession, data_dir: str, max_length: int = features.CAPPED_MAX_LENGTH
 ) -> DataFrame:
     """Playlist clustering on each source's first ``max_length`` plays."""
-    vectors = pl.unit_playlists(inputs.detections(spark, data_dir), max_length=max_length)
-    return cluster_and_write(vectors, "playlist-clusters-capped")
+    entries = pl.unit_entries(inputs.detections(spark, data_dir), max_length)
+    return cluster_entries_and_write(entries, "playlist-clusters-capped")
 
 
 def playlist_clusters_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log to playlist labels; bad lines and unloggable plays set aside."""
     kept, _ = features.loggable_plays(spark, data_dir, "playlist-ingest")
-    return cluster_and_write(pl.unit_playlists(kept), "playlist-clusters-log")
+    return cluster_entries_and_write(pl.unit_entries(kept), "playlist-clusters-log")
 
 
 def behavior_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +259,7 @@ def behavior_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of seeded k-means on playlist vectors for k = 2, 4, ..., 18."""
-    return km.cost_curve(pl.unit_playlists(inputs.detections(spark, data_dir)))
+    return _entry_cost_curve(pl.unit_entries(inputs.detections(spark, data_dir)))
 
 
 def profile_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +275,7 @@ def behavior_cost_curve_reproducible(spark: SparkSession, data_dir: str) -> Data
 
 def playlist_cost_curve_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of deterministic k-means on playlist vectors for k = 2, 4, ..., 18."""
-    vectors = pl.unit_playlists(inputs.detections(spark, data_dir))
-    return km.cost_curve(vectors, reproducible=True)
+    return _entry_cost_curve(pl.unit_entries(inputs.detections(spark, data_dir)), reproducible=True)
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:

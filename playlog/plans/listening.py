@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.operators import reports
+from playlog.operators import reports, similarity
 from playlog.operators.profiles import source_profiles
 from playlog.plans import inputs
 
@@ -43,3 +43,8 @@ def market_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table(spark, data_dir, "sources"),
         inputs.detections(spark, data_dir),
     )
+
+
+def similar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sources whose tracks overlap most with each source's own."""
+    return similarity.similar_sources(inputs.detections(spark, data_dir))

@@ -68,6 +68,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, from :func:`new_output`."""
+    fs, jpath = file_system(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of a versioned table whose write finished."""
     versions = []

@@ -8,13 +8,16 @@ import pytest
 from playlog.operators import kmeans as km
 
 
-def brute_lloyd(ids, points, k, max_iter=100):
-    """Plain NumPy Lloyd's algorithm with the same start and tie rules."""
+def brute_lloyd(ids, points, k, max_iter=100, same=0.0):
+    """Plain NumPy Lloyd's algorithm with the same start and tie rules.
+
+    Squared distances that differ by at most ``same`` count as a tie.
+    """
     order = sorted(range(len(ids)), key=lambda i: (hashlib.md5(str(ids[i]).encode()).hexdigest(), ids[i]))
     centres = np.array([points[i] for i in order[:k]], dtype=float)
     for _ in range(max_iter):
         d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = d.argmin(axis=1)
+        labels = (d <= d.min(axis=1, keepdims=True) + same).argmax(axis=1)
         new = centres.copy()
         for j in range(len(centres)):
             members = points[labels == j]
@@ -25,7 +28,7 @@ def brute_lloyd(ids, points, k, max_iter=100):
         if not moved:
             break
     d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    return centres, d.argmin(axis=1), d.min(axis=1)
+    return centres, (d <= d.min(axis=1, keepdims=True) + same).argmax(axis=1), d.min(axis=1)
 
 
 def frame(spark, ids, points):
