@@ -268,6 +268,23 @@ LEFT JOIN (SELECT source_id, count(*) AS n FROM detections GROUP BY source_id) U
 GROUP BY market, cluster
 """
 
+SIMILAR_SOURCES_SQL = """
+WITH played AS (SELECT DISTINCT source_id, track_id FROM detections),
+sizes AS (SELECT source_id, count(*) AS size FROM played GROUP BY source_id),
+pairs AS (
+    SELECT a.source_id, b.source_id AS similar_source_id, count(*) AS shared_tracks
+    FROM played a JOIN played b ON a.track_id = b.track_id AND a.source_id <> b.source_id
+    GROUP BY a.source_id, b.source_id
+),
+rated AS (
+    SELECT p.*, shared_tracks / (s.size + o.size - shared_tracks) AS similarity
+    FROM pairs p JOIN sizes s ON s.source_id = p.source_id JOIN sizes o ON o.source_id = p.similar_source_id
+)
+SELECT source_id, row_number() OVER (PARTITION BY source_id ORDER BY similarity DESC, similar_source_id) AS rank,
+    similar_source_id, shared_tracks, similarity
+FROM rated QUALIFY rank <= 10
+"""
+
 ORACLES: dict[str, str] = {
     "play_counts": PLAY_COUNTS_SQL,
     "source_profiles": SOURCE_PROFILES_SQL,
@@ -297,4 +314,5 @@ ORACLES: dict[str, str] = {
     "cluster_drift": CLUSTER_DRIFT_SQL,
     "cluster_top_tracks": CLUSTER_TOP_TRACKS_SQL,
     "market_cluster_report": MARKET_CLUSTER_REPORT_SQL,
+    "similar_sources": SIMILAR_SOURCES_SQL,
 }
