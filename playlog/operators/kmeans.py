@@ -78,12 +78,12 @@ def labelled(vectors: DataFrame, centres: Centres, column: str = "features") ->
     ends in zeros.
     """
     distance = "aggregate(zip_with(v, c, (a, b) -> (coalesce(a, 0D) - b) * (coalesce(a, 0D) - b)), 0D, (s, x) -> s + x)"
-    return vectors.sparkSession.sql(
-        f"SELECT source_id, v, best.cluster, best.sq_dist FROM (SELECT source_id, v, array_min(transform("
-        f"from_json(:centres, 'array<array<double>>'), (c, j) -> named_struct('sq_dist', {distance}, 'cluster', j)"
-        f")) AS best FROM (SELECT source_id, `{column}` AS v FROM {{points}}))",
-        args={"centres": _json(centres)}, points=vectors,
+    nearest = (
+        f"array_min(transform(from_json('{_json(centres)}', 'array<array<double>>'), "
+        f"(c, j) -> named_struct('sq_dist', {distance}, 'cluster', j)))"
     )
+    best = vectors.selectExpr("source_id", f"`{column}` AS v").selectExpr("source_id", "v", f"{nearest} AS best")
+    return best.selectExpr("source_id", "v", "best.cluster", "best.sq_dist")
 
 
 def _json(centres: Centres) -> str:

@@ -54,42 +54,37 @@ def cached_entries(entries: DataFrame) -> DataFrame:
     return points
 
 
-# The passes are SQL text: parsing it in the JVM is much faster than building the
-# same expressions call by call. Numbers that change come in as a parameter, a
-# folded array that stays out of the generated code, so all passes share it.
-_NUMBERS = "cast(split(:numbers, ' ') AS array<double>)"
-
-
-def _text(numbers: list[float]) -> dict[str, str]:
-    return {"numbers": " ".join(repr(float(x)) for x in numbers)}
+def _numbers(numbers: list[float]) -> str:
+    """An array as SQL text, which stays out of the generated code, so that all passes share it."""
+    return f"cast(split('{' '.join(repr(float(x)) for x in numbers)}', ' ') AS array<double>)"
 
 
 def _means(points: DataFrame, labels: DataFrame, members: list[int], old: DataFrame | None) -> DataFrame:
     """Centres of labelled sources; a cluster without members keeps its old centre."""
-    kept = "".join(f" UNION ALL SELECT position, {j}, c{j} FROM {{old}}" for j, count in enumerate(members) if not count)
-    means = ", ".join(
-        f"sum(CASE WHEN cluster = {j} THEN value ELSE 0D END) / {_NUMBERS}[{j}] AS c{j}" for j in range(len(members))
-    )
-    tables = {"points": points, "labels": labels} | ({"old": old} if kept else {})
-    return points.sparkSession.sql(
-        f"SELECT position, {means} FROM (SELECT position, cluster, value FROM {{points}} JOIN {{labels}} USING (source_id)"
-        f"{kept}) GROUP BY position",
-        args=_text([max(1, m) for m in members]), **tables,
+    entries = points.join(labels, "source_id").select("position", "cluster", "value")
+    for j, count in enumerate(members):
+        if not count:
+            entries = entries.unionByName(old.selectExpr("position", f"{j} AS cluster", f"c{j} AS value"))
+    k = range(len(members))
+    sums = ", ".join(f"sum(CASE WHEN cluster = {j} THEN value ELSE 0D END)" for j in k)
+    sizes = _numbers([max(1, m) for m in members])
+    means = entries.groupBy("position").agg(F.expr(f"array({sums}) AS sums")).selectExpr(
+        "position", f"zip_with(sums, {sizes}, (s, m) -> s / m) AS means"
     )
+    return means.selectExpr("position", *(f"means[{j}] AS c{j}" for j in k))
 
 
 def _labelled(points: DataFrame, centres: DataFrame, norms: list[float]) -> DataFrame:
     """Nearest centre of every source; the lowest number on a tie."""
-    k = range(len(norms))
-    dots = ", ".join(f"sum(value * coalesce(c{j}, 0D)) AS d{j}" for j in k)
-    away = ", ".join(f"square - 2 * d{j} + {_NUMBERS}[{j}]" for j in k)
-    return points.sparkSession.sql(
-        f"SELECT source_id, cast(array_position(transform(away, d -> d <= least + {SAME}D), true) - 1 AS int) AS cluster, "
-        f"CASE WHEN least > {SAME}D THEN least ELSE 0D END AS sq_dist "
-        f"FROM (SELECT source_id, away, array_min(away) AS least FROM (SELECT source_id, array({away}) AS away "
-        f"FROM (SELECT source_id, sum(value * value) AS square, {dots} "
-        f"FROM {{points}} LEFT JOIN {{centres}} USING (position) GROUP BY source_id)))",
-        args=_text(norms), points=points, centres=centres,
+    dots = ", ".join(f"sum(value * coalesce(c{j}, 0D))" for j in range(len(norms)))
+    sums = points.join(centres, "position", "left").groupBy("source_id").agg(
+        F.expr("sum(value * value) AS square"), F.expr(f"array({dots}) AS dots")
+    )
+    away = sums.selectExpr("source_id", f"zip_with(dots, {_numbers(norms)}, (d, n) -> square - 2 * d + n) AS away")
+    return away.selectExpr("source_id", "away", "array_min(away) AS least").selectExpr(
+        "source_id",
+        f"cast(array_position(transform(away, d -> d <= least + {SAME}D), true) - 1 AS int) AS cluster",
+        f"CASE WHEN least > {SAME}D THEN least ELSE 0D END AS sq_dist",
     )
 
 
