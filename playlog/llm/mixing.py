@@ -14,8 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.llm.common import stored
+
 BUCKET_ROWS = 5_000
 """Expected documents of one source that are ordered in one task."""
+SLOTS = 10_000
+"""Parts of the budget by which the end of the mix is found."""
 
 
 def word_count(text: Column) -> Column:
@@ -58,28 +62,62 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     )
 
 
+def _cut(copies: DataFrame) -> tuple[int | None, float | None]:
+    """The last ``slot`` that the budget reaches, and the last ``time`` that it reaches there.
+
+    The slot is None if the budget has room for everything, the time if it has
+    none for any copy of that slot.
+
+    ``copies`` has ``time``, ``doc_id``, ``size``, ``slot`` and ``budget``. The
+    slots are summed first, so only copies of the slot where the budget ends are
+    put in order.
+    """
+    slots = copies.groupBy("slot").agg(F.sum("size").alias("_sum"), F.first("budget").alias("budget"))
+    filled = slots.withColumn("_run", F.sum("_sum").over(Window.orderBy("slot")))
+    last = filled.where(F.col("_run") > F.col("budget")).agg(
+        F.min("slot"), F.min_by(F.col("budget") - F.col("_run") + F.col("_sum"), "slot")
+    )
+    slot, left = last.first()
+    if slot is None:
+        return None, None
+    run = F.sum("size").over(Window.orderBy("time", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    inside = copies.where(F.col("slot") == slot).withColumn("_run", run)
+    return slot, inside.where(F.col("_run") <= left).agg(F.max("time")).first()[0]
+
+
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``finish_time`` of every document.
 
-    ``docs`` has the first three; other columns are left out. ``copies`` is how often the mix takes the document, 0 for one that is
-    left out; ``finish_time`` is that of its first copy. A source stops at the
-    document whose middle passes its target. Order comes from a hash of the id,
-    so reruns agree. A large source is cut by that hash into buckets that are
-    ordered apart, so none needs a task of its own. Documents of size 0 cost
-    nothing; those of a source without any words are taken once.
+    ``docs`` has the first three; other columns are left out. Every source is
+    read up to ``most`` times, and each reading of a document has a finish time.
+    Over all sources the readings are taken by ascending finish time until they
+    hold ``share`` times all words. ``copies`` is how many of a document's are
+    taken, 0 for one that is left out; ``finish_time`` is that of the first.
+    ``target`` says what a source would get if documents could be divided.
+
+    Order comes from a hash of the id, so reruns agree. A large source is cut by
+    that hash into buckets that are ordered apart, so none needs a task of its
+    own. Documents of size 0 cost nothing and are taken if their turn comes;
+    those of a source without any words are taken once.
     """
-    docs = docs.select("doc_id", "source", "size")
+    docs = stored(docs.select("doc_id", "source", "size"), "sizes")
     totals = docs.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).alias("_buckets"),
     )
-    sources = targets(repeating_weights(totals, weights), share, most)
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    everything = Window.partitionBy(F.lit(0))
+    budget = F.sum("source_size").over(everything) * F.lit(float(share))
+    sources = (
+        targets(repeating_weights(totals, weights), share, most)
+        .withColumn("budget", budget)
+        # While time passes by 1, at most the sum of the weights is served: no slot holds more than its part of the budget.
+        .withColumn("_slot_time", F.col("budget") / F.sum("weight").over(everything) / SLOTS)
+    )
     placed = (
         docs.withColumnRenamed("source", "_source")
         .join(sources, F.col("_source").eqNullSafe(F.col("source")))
         .drop("_source")
-        .withColumn("_order", order)
+        .withColumn("_order", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("_bucket", F.pmod("_order", F.col("_buckets")))
     )
     starts = (
@@ -92,18 +130,34 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
         .select(F.col("source").alias("_source"), F.col("_bucket").alias("_of"), "_before")
     )
     within = Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id", "size")
-    middle = F.col("_before") + F.col("_run") - F.col("size") / 2
-    copies = F.floor((F.col("target") - F.col("_middle")) / F.col("source_size")) + 1
-    return (
+    served = F.col("_before") + F.col("_run")
+    readings = F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))
+    queued = stored(
         placed.withColumn("_run", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_of")))
-        .withColumn("_middle", middle)
-        .withColumn(
-            "copies",
-            F.when(F.col("source_size") == 0, 1).otherwise(F.greatest(F.least(copies, F.lit(math.ceil(most))), F.lit(0))).cast("long"),
+        .withColumn("_served", F.transform(readings, lambda n: served + n * F.col("source_size")))
+        .withColumn("_served", F.filter("_served", lambda n: n <= F.col("source_size") * F.lit(float(most))))
+        .withColumn("_times", F.transform("_served", lambda n: n / F.col("weight")))
+        .select("doc_id", "source", "size", "source_size", "weight", "target", "budget", "_slot_time", "_times"),
+        "queued",
+    )
+
+    def slot(time: Column) -> Column:
+        return F.floor(time / F.col("_slot_time"))
+
+    copies = queued.where("size > 0").withColumn("time", F.explode("_times")).withColumn("slot", slot(F.col("time")))
+    last_slot, last_time = _cut(copies)
+    in_time = F.col("_times")
+    if last_slot is not None:
+        in_time = F.filter(
+            in_time, lambda t: (slot(t) < last_slot) | ((slot(t) == last_slot) & F.coalesce(t <= F.lit(last_time), F.lit(False)))
+        )
+    return (
+        queued.withColumn("copies", F.when(F.col("source_size") == 0, 1).otherwise(F.size(in_time)).cast("long"))
+        .select(
+            "doc_id", "size", "source", "source_size", "weight", "target", "copies",
+            F.get("_times", F.lit(0)).alias("finish_time"),
         )
-        .withColumn("finish_time", (F.col("_before") + F.col("_run")) / F.col("weight"))
-        .drop("_source", "_of", "_before", "_run", "_middle", "_bucket", "_order", "_buckets")
     )
 
 
@@ -111,9 +165,8 @@ def mixed(docs: DataFrame, taken: DataFrame) -> DataFrame:
     """The documents that :func:`mix` takes, with all their columns, once for each copy.
 
     ``taken`` is its result for the same ``doc_id``. The copies are range-sorted
-    by finish time. Where the order stops is already settled: at the level where
-    the budget is used, every queue has just reached its target. Rows that share
-    an id are all taken as often as the one taken most.
+    by finish time. Rows that share an id are all taken as often as the one
+    taken most.
     """
     pass_time = F.col("source_size") / F.col("weight")
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: F.col("finish_time") + n * pass_time)

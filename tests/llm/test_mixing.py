@@ -56,6 +56,20 @@ def test_sources_come_near_their_targets_in_any_layout(spark, monkeypatch):
     assert mixing.mixed(docs, plan).count() == sum(r["copies"] for r in rows)
 
 
+@pytest.mark.parametrize("slots", [3, 10_000])
+def test_the_mix_ends_where_finish_times_use_up_the_budget(spark, monkeypatch, slots):
+    monkeypatch.setattr(mixing, "SLOTS", slots)
+    docs = documents(spark, [prose(i, 1 + i * 7 % 60) for i in range(300)], [["a", "b", "b", "b"][i % 4] for i in range(300)])
+    rows = mixing.mix(docs.withColumn("size", mixing.word_count("text")), WEIGHTS).collect()
+    readings = sorted(
+        (r["finish_time"] + n * r["source_size"] / r["weight"], r["doc_id"], r["size"], n < r["copies"]) for r in rows for n in (0, 1)
+    )
+    left = 1.5 * sum(r["size"] for r in rows)
+    for _, _, size, taken in readings:
+        left = left - size if left >= size else -1  # nothing fits after the first that doesn't
+        assert taken == (left >= 0)
+
+
 def test_finish_times_serve_sources_by_weight(spark):
     """However early the mix is cut, words are shared nearly by weight."""
     docs = documents(spark, [prose(i, 10) for i in range(600)], ["a", "b", "c"] * 200)
