@@ -3,8 +3,9 @@
 Every pair of neighbouring words of a text is joined to the same pair in the
 notice templates. A match votes for its diagonal, the word at which the notice
 would start. A diagonal that got every vote holds the notice word for word;
-neighbouring diagonals, split by a word more or less, are merged and kept if
-enough of the notice's pairs are there.
+neighbouring diagonals, split by a word more or less, are merged. The merged
+span is verified: enough of the notice's pairs must be there, and the words that
+name the licence must stand together.
 """
 
 from __future__ import annotations
@@ -19,17 +20,66 @@ PHRASES = {
 }
 """Phrases that count at every place where they stand word for word."""
 
-NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl",
-    "subject to the terms of the mozilla public license version 2 0": "mpl",
-    "this work is licensed under a creative commons attribution license": "cc-by",
-    "this is free and unencumbered software released into the public domain": "public-domain",
-}
-"""Longer notices, which may differ in some words."""
+NOTICES = [
+    ("mit", "mit license", "released under the mit license"),
+    ("mit", "mit license", "licensed under the mit license"),
+    ("mit", "obtaining a copy", """
+        permission is hereby granted free of charge to any person obtaining a copy of this software"""),
+    ("mit", "obtaining a copy", """
+        permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+        documentation files the software to deal in the software without restriction including without limitation
+        the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to
+        permit persons to whom the software is furnished to do so subject to the following conditions the above
+        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        software"""),
+    ("isc", "permission to use", """
+        permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
+        granted provided that the above copyright notice and this permission notice appear in all copies"""),
+    ("apache", "apache license", "licensed under the apache license version 2 0"),
+    ("apache", "apache license", """
+        licensed under the apache license version 2 0 the license you may not use this file except in compliance with
+        the license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required
+        by applicable law or agreed to in writing software distributed under the license is distributed on an as is
+        basis without warranties or conditions of any kind either express or implied see the license for the specific
+        language governing permissions and limitations under the license"""),
+    ("bsd", "source and binary forms", """
+        redistribution and use in source and binary forms with or without modification are permitted"""),
+    ("bsd", "source and binary forms", """
+        redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met redistributions of source code must retain the above copyright notice this list
+        of conditions and the following disclaimer redistributions in binary form must reproduce the above copyright
+        notice this list of conditions and the following disclaimer in the documentation and or other materials
+        provided with the distribution"""),
+    ("gpl", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
+    ("gpl", "gnu general public license", """
+        this program is free software you can redistribute it and or modify it under the terms of the gnu general
+        public license as published by the free software foundation either version 3 of the license or at your option
+        any later version this program is distributed in the hope that it will be useful but without any warranty
+        without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general
+        public license for more details"""),
+    ("lgpl", "lesser general public license", "licensed under the gnu lesser general public license version 3"),
+    ("agpl", "affero general public license", "licensed under the gnu affero general public license version 3"),
+    ("mpl", "mozilla public license", "subject to the terms of the mozilla public license version 2 0"),
+    ("mpl", "mozilla public license", """
+        this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not
+        distributed with this file you can obtain one at http mozilla org mpl 2 0"""),
+    ("epl", "eclipse public license", "licensed under the eclipse public license version 2 0"),
+    ("epl", "eclipse public license", "subject to the terms of the eclipse public license version 2 0"),
+    ("epl", "eclipse public license", """
+        this program and the accompanying materials are made available under the terms of the eclipse public license
+        2 0 which is available at https www eclipse org legal epl 2 0"""),
+    ("cc-by", "creative commons attribution license", """
+        this work is licensed under a creative commons attribution license"""),
+    ("cc-by", "creative commons attribution 4 0", """
+        this work is licensed under a creative commons attribution 4 0 international license"""),
+    ("cc0", "creative commons zero", "this work is licensed under a creative commons zero license"),
+    ("public-domain", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("public-domain", "unencumbered software", """
+        this is free and unencumbered software released into the public domain anyone is free to copy modify publish
+        use compile sell or distribute this software either in source code form or as a compiled binary for any
+        purpose commercial or non commercial and by any means"""),
+]
+"""Label, naming words and text of the notices. A text may differ in some words, but not in those that name its licence."""
 
 LEAST_SHARE = 0.7
 """Part of a notice's word pairs that must be there."""
@@ -59,18 +109,23 @@ def _word_pairs(docs: DataFrame, text: str) -> DataFrame:
 
 
 def templates(docs: DataFrame) -> DataFrame:
-    """One row per word pair of every phrase and notice."""
+    """One row per word pair of every phrase and notice; the pairs ``name_from`` to ``name_to`` name the licence."""
+    texts = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
+    texts += [(label, name, " ".join(notice.split()), False) for label, name, notice in NOTICES]
     listed = [
-        F.struct(F.lit(i).alias("template"), F.lit(t).alias("phrase"), F.lit(label).alias("label"), F.lit(t in PHRASES).alias("exact"))
-        for i, (t, label) in enumerate({**PHRASES, **NOTICES}.items())
+        F.struct(
+            F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"),
+            F.split(F.lit(notice), " ").alias("words"),
+            F.lit(len(notice[: notice.index(name)].split())).alias("name_from"),
+            F.lit(len(notice[: notice.index(name)].split()) + len(name.split()) - 2).alias("name_to"),
+        )
+        for i, (label, name, notice, exact) in enumerate(texts)
     ]
     rows = docs.sparkSession.range(1).select(F.inline(F.array(*listed)))
-    size = F.size(F.split("phrase", " "))
-    place = F.explode(F.sequence(F.lit(0), size - 2))
-    split = F.split("phrase", " ")
-    return rows.withColumn("at", place).select(
-        "template", "label", "exact", "at", (size - 1).alias("pairs"),
-        F.xxhash64(F.get(split, F.col("at")), F.get(split, F.col("at") + 1)).alias("pair"),
+    return rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 2))).select(
+        "template", "label", "exact", "name_from", "name_to", "at",
+        (F.size("words") - 1).alias("pairs"),
+        F.xxhash64(F.get("words", F.col("at")), F.get("words", F.col("at") + 1)).alias("pair"),
     )
 
 
@@ -78,30 +133,31 @@ def notices(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every verified notice: ``_doc``, label, exact, start word, ``share`` of its word pairs.
 
     ``docs`` has a column ``_doc`` that tells texts apart. Two rows with the
-    same ``_doc`` and text count as one.
+    same ``_doc`` and text count as one. A phrase needs all its pairs on one
+    diagonal. A notice needs the pairs that name its licence on one diagonal,
+    and enough of all its pairs on that one and its neighbours.
     """
+    template = ["template", "label", "exact", "pairs", "name_from", "name_to"]
     votes = (
         _word_pairs(docs, text)
-        .join(templates(docs), "pair")
-        .groupBy("_doc", "template", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal"))
+        .join(F.broadcast(templates(docs)), "pair")  # a fixed list
+        .groupBy("_doc", *template, (F.col("pos") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("seen"))
-    )
-    whole = votes.where(F.col("exact") & (F.size("seen") == F.col("pairs"))).select(
-        "_doc", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("share")
+        .where(~F.col("exact") | (F.size("seen") == F.col("pairs")))
     )
     near = Window.partitionBy("_doc", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > WIDEST_SHIFT, F.lit(True))
+    apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > WIDEST_SHIFT), F.lit(True))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("seen")))) / F.col("pairs")
-    merged = (
-        votes.where(~F.col("exact"))
-        .withColumn("apart", apart.cast("int"))
+    naming = F.size(F.filter("seen", lambda at: at.between(F.col("name_from"), F.col("name_to"))))
+    return (
+        votes.withColumn("apart", apart.cast("int"))
+        .withColumn("named", naming > F.col("name_to") - F.col("name_from"))
         .withColumn("span", F.sum("apart").over(near))
-        .groupBy("_doc", "template", "label", "exact", "pairs", "span")
-        .agg(F.min("diagonal").alias("start"), share.alias("share"))
-        .where(F.col("share") >= LEAST_SHARE)
+        .groupBy("_doc", *template, "span")
+        .agg(F.min("diagonal").alias("start"), share.alias("share"), F.bool_or("named").alias("named"))
+        .where((F.col("share") >= LEAST_SHARE) & F.col("named"))
         .select("_doc", "label", "exact", "start", "share")
     )
-    return whole.unionByName(merged)
 
 
 def _joined(labels: Column) -> Column:

@@ -54,6 +54,29 @@ def test_changed_notices_are_found_too(spark):
     assert labels[3] == ("", 0.0)
 
 
+def test_the_words_that_name_a_license_decide(spark):
+    labels = {
+        "Licensed under the GNU General Public License version 2.0": "gpl",
+        "Licensed under the Eclipse Public License, Version 2.0": "epl",
+        "subject to the terms of the Eclipse Public License version 2 0": "epl",
+        "This work is licensed under a Creative Commons Zero license": "cc0",
+        "This work is licensed under a Creative Commons Attribution license": "cc-by",
+        "Licensed under the Apache License, Version 2.0": "apache",
+        "Licensed under the Example Company License, Version 2.0": "",
+        "This work is licensed under the GNU General Public Licence of my dog, version 3": "",
+    }
+    rows = licenses.scan(documents(spark, list(labels))).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(labels.values())
+
+
+def test_full_notices_are_found_in_full(spark):
+    texts = [prose(i, 30) + " " + notice + " " + prose(i, 30) for i, (_, _, notice) in enumerate(licenses.NOTICES)]
+    rows = licenses.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    for r, (label, _, _) in zip(rows, licenses.NOTICES, strict=True):
+        assert label in r["labels"].split(",")
+        assert r["score"] == 1.0
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = licenses.scan(docs).collect()
