@@ -1,10 +1,9 @@
 """Remove repeated word passages, found by relative Lempel-Ziv parsing.
 
-Texts are factored against blocks of reference text: a factor is a run that the
-block also holds elsewhere, extended from its source as far as both agree.
-Factors of at least the window length are duplicates. Where one factor ends and
-another source goes on, the windows across the boundary are looked up too, so a
-repeated window isn't missed for lying in two factors.
+Texts are factored greedily against indexed blocks of reference text: a factor
+is the longest run from its first word that the block also holds elsewhere.
+Factors of at least the window length are duplicates. A window that no factor
+holds whole lies across a factor's end, and is looked up in the index by itself.
 """
 
 from __future__ import annotations
@@ -27,35 +26,69 @@ def word_numbers(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def factors(block: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(start, source, windows)`` of the factors of all texts of a block, against the block itself.
-
-    The index is the sorted order of the block's windows. A factor goes on
-    while its source moves along with it; the next one starts at the first
-    window across its end that has a source.
+class Index:
+    """The suffixes of the texts of a block, in order by their first words, at least ``window`` of them."""
+
+    def __init__(self, block: np.ndarray, ends: np.ndarray, window: int):
+        self.stops = np.repeat(ends, np.diff(ends, prepend=0))
+        at = np.arange(len(block))
+        self.ranks = {1: np.unique(block, return_inverse=True)[1] + 1}
+        while (size := max(self.ranks)) < window:
+            rank = self.ranks[size]
+            following = np.where(at + size < self.stops, rank[np.minimum(at + size, len(block) - 1)], 0)
+            self.ranks[2 * size] = np.unique(rank * (len(block) + 1) + following, return_inverse=True)[1] + 1
+        self.order = np.argsort(self.ranks[size], kind="stable")
+        self.place = np.empty(len(block), dtype=np.int64)
+        self.place[self.order] = at
+
+    def _shared(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        shared = np.zeros(len(one), dtype=np.int64)
+        most = np.minimum(self.stops[one] - one, self.stops[two] - two)
+        for size, rank in sorted(self.ranks.items(), reverse=True):
+            fits = np.flatnonzero(shared + size <= most)
+            same = rank[one[fits] + shared[fits]] == rank[two[fits] + shared[fits]]
+            shared[fits[same]] += size
+        return shared
+
+    def longest(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Source and length of the longest match elsewhere, counted up to twice the window or so."""
+        place = self.place[at]
+        found = []
+        for step in (-1, 1):
+            other = self.order[np.clip(place + step, 0, len(self.order) - 1)]
+            found.append((other, np.where(other == at, 0, self._shared(at, other))))
+        (a, n), (b, m) = found
+        return np.where(n >= m, a, b), np.maximum(n, m)
+
+
+def factors(index: Index, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(start, source, length)`` of the greedy factors of the texts that begin at ``heads``.
+
+    A word that occurs nowhere else is a factor of length 0.
     """
-    if len(block) < window:
-        return (np.zeros(0, dtype=np.int64),) * 3
-    hashes = repeats.window_hashes(block, window)
-    at = np.arange(len(hashes))
-    at = at[at + window <= ends[np.searchsorted(ends, at, side="right")]]
-    order = at[np.argsort(hashes[at], kind="stable")]
-    equal = hashes[order[1:]] == hashes[order[:-1]]
-    source = np.full(len(hashes), -1, dtype=np.int64)
-    source[order[:-1][equal]] = order[1:][equal]
-    source[order[1:][equal]] = order[:-1][equal]
-    found = np.flatnonzero(source >= 0)
-    goes_on = (np.diff(found) == 1) & (np.diff(source[found]) == 1)
-    first = np.flatnonzero(np.concatenate([[True], ~goes_on]))[: len(found)]
-    return found[first], source[found[first]], np.diff(np.append(first, len(found)))
+    found = [(np.zeros(0, dtype=np.int64),) * 3]
+    stops = index.stops[heads]
+    while len(heads):
+        source, length = index.longest(heads)
+        found.append((heads, source, length))
+        heads = heads + np.maximum(length, 1)
+        heads, stops = heads[heads < stops], stops[heads < stops]
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
 def _repeated(block: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
-    starts, _, sizes = factors(block, ends, window)
+    index = Index(block, ends, window)
+    sizes = np.diff(ends, prepend=0)
+    starts, _, lengths = factors(index, (ends - sizes)[sizes > 0])
+    whole = np.maximum(lengths - window + 1, 0)
     change = np.zeros(len(block) + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, starts + sizes, -1)
-    return np.cumsum(change[:-1]) > 0
+    np.add.at(change, starts + whole, -1)
+    out = np.cumsum(change[:-1]) > 0
+    across = np.flatnonzero(~out & (np.arange(len(block)) + window <= index.stops))
+    across = np.setdiff1d(across, starts, assume_unique=True)  # a short factor's own start has no longer match
+    out[across] = index.longest(across)[1] >= window
+    return out
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = ANCHOR_WORDS) -> DataFrame:

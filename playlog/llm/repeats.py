@@ -3,9 +3,8 @@
 A text is a sequence of symbols, bytes or words. Every window of it is filed
 under its anchor, the run of symbols in the window with the smallest hash, so
 equal windows meet wherever they are. Neighbouring windows with one anchor form
-a region, and regions are compared whole first. Only where regions share an
-anchor but differ, at the edges of repeated passages, are their symbols
-gathered and compared by the method of the caller.
+a region. Where an anchor occurs again, the symbols of its regions are gathered,
+those of equal regions once, and compared by the method of the caller.
 """
 
 from __future__ import annotations
@@ -106,7 +105,7 @@ def spans(
     the symbols of many regions laid end to end, their ends and the window; it
     tells for every position whether the window from there also starts
     elsewhere in the block. Groups of equal regions are counted before the
-    shuffle and represented by one of them. Texts are told apart by a 64-bit
+    shuffle and represented by one of them, which stands in its block twice. Texts are told apart by a 64-bit
     hash of id and text.
     """
 
@@ -132,21 +131,14 @@ def spans(
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_doc"))
     found = stored(keyed.mapInPandas(find, "_doc long, anchor long, region long, start int, windows int"), "regions")
-    anchors = (
-        found.groupBy("anchor")
-        .agg(F.count("*").alias("n"), (F.min("region") == F.max("region")).alias("alike"))
-        .where("n > 1")
-        .drop("n")
-    )
-    shared = found.join(anchors, "anchor")
-    mixed = stored(shared.where("not alike").drop("alike"), "mixed")
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(found.join(anchors, "anchor"), "shared")
     kinds = stored(
-        mixed.groupBy("anchor", "region").agg(
+        shared.groupBy("anchor", "region").agg(
             F.count("*").alias("n"), F.min(F.struct("_doc", "start", "windows")).alias("one")
         ),
         "kinds",
     )
-    again = mixed.join(kinds.where("n > 1").select("anchor", "region"), ["anchor", "region"])
 
     # Gather the symbols of one region of each kind, by way of the texts.
     parts = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / F.lit(CHUNK_REGIONS)).cast("int").alias("parts"))
@@ -174,26 +166,30 @@ def spans(
         .mapInPandas(cut, "_doc long, anchor long, region long, parts int, n long, start int, windows int, piece binary")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("block", F.pmod(F.xxhash64("anchor", F.least(own, "other"), F.greatest(own, "other")), F.lit(blocks)))
-        .select("block", "_doc", "n", "start", "piece")
+        .select("block", "anchor", "region", "n", "piece")
     )
 
     def resolve(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates(["_doc", "start"])  # a part met in several pairs
+        block = block.drop_duplicates(["anchor", "region"])  # a part met in several pairs
         texts = [np.frombuffer(p, dtype=kind) for p in block["piece"]]
-        sizes = np.array([len(t) for t in texts])
-        ends = np.cumsum(sizes)
-        at = np.flatnonzero(compare(np.concatenate(texts), ends, window))
-        first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        own = sum(map(len, texts))
+        texts += [t for t, n in zip(texts, block["n"], strict=True) if n > 1]
+        ends = np.cumsum([len(t) for t in texts])
+        at = np.flatnonzero(compare(np.concatenate(texts), ends, window)[:own])
         text = np.searchsorted(ends, at, side="right")
-        first = np.union1d(first, np.flatnonzero(np.diff(text, prepend=-1) != 0))
-        n = np.diff(np.append(first, len(at)))
+        first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(text, prepend=-1) != 0))
         of = text[first]
-        start = at[first] - (ends - sizes)[of] + block["start"].to_numpy()[of]
-        return pd.DataFrame({"_doc": block["_doc"].to_numpy()[of], "start": start, "windows": n})
-
-    edges = pieces.groupBy("block").applyInPandas(resolve, "_doc long, start int, windows int")
-    columns = ["_doc", "start", "windows"]
-    everything = shared.where("alike").select(columns).unionByName(again.select(columns)).unionByName(edges)
+        return pd.DataFrame(
+            {
+                "anchor": block["anchor"].to_numpy()[of],
+                "region": block["region"].to_numpy()[of],
+                "skipped": at[first] - np.concatenate([[0], ends])[of],
+                "windows": np.diff(np.append(first, len(at))),
+            }
+        )
+
+    repeated = pieces.groupBy("block").applyInPandas(resolve, "anchor long, region long, skipped int, windows int")
+    everything = shared.drop("windows").join(repeated, ["anchor", "region"]).withColumn("start", F.col("start") + F.col("skipped"))
     by_doc = everything.groupBy("_doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return keyed.join(by_doc, "_doc", "left").drop("_doc")
 

@@ -4,8 +4,9 @@ Texts are cut into phrases where the bytes themselves say so, and the phrase
 sequences are suffix-sorted in linear time by grouping: suffixes are grouped by
 their Lyndon prefix, the groups are refined from the largest down by pointers to
 the previous smaller suffix, and the order is then read off group by group.
-Neighbours in that order tell how far a repeat can reach; the windows within
-reach are verified byte by byte through their hashes.
+Phrases are numbered by their bytes, so this is also the order of the bytes.
+Suffixes that share enough bytes stand next to each other in it; strings that
+begin shortly before them repeat if the bytes up to there agree as well.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from playlog.llm import repeats
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 32
 CUT_BYTES = 8
-"""Bytes before a cut that decide on it."""
+"""Bytes that decide whether a phrase begins with them. Phrases overlap by as many, so none is the beginning of another."""
 PHRASE_BYTES = 16
 """Expected length of a phrase; a power of 2."""
 
@@ -96,52 +97,81 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return np.array(out, dtype=np.int64)
 
 
-def _phrases(block: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the phrases of texts laid end to end, and a number for each phrase's bytes.
+def _phrase_numbers(block: np.ndarray, stops: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Numbers from 2 for the phrases that begin at ``starts``, in the order of their bytes."""
+    following = np.append(starts[1:] + CUT_BYTES, len(block))
+    raw = block.tobytes()
+    phrases = [raw[a:b] for a, b in zip(starts.tolist(), np.minimum(following, stops[starts]).tolist(), strict=True)]
+    numbers = {phrase: i for i, phrase in enumerate(sorted(set(phrases)), 2)}
+    return np.fromiter(map(numbers.__getitem__, phrases), dtype=np.int64, count=len(phrases))
 
-    Phrases that end with their text, and so may be cut short, have number 1.
-    """
-    hashes = repeats.window_hashes(repeats.wide(block), CUT_BYTES)
-    cuts = np.flatnonzero(hashes & np.uint64(PHRASE_BYTES - 1) == 0) + CUT_BYTES
-    starts = np.union1d(np.concatenate([[0], ends[:-1]]), cuts[cuts < len(block)])
-    # A sum of scrambled bytes at their places names a phrase.
-    scale = np.multiply.accumulate(np.full(len(block), 0x9E3779B97F4A7C15 | 1, dtype=np.uint64))
-    inverse = np.multiply.accumulate(np.full(len(block), pow(0x9E3779B97F4A7C15, -1, 2**64), dtype=np.uint64))
-    names = np.add.reduceat(repeats.wide(block) * scale, starts) * inverse[starts]
-    numbers = np.unique(names, return_inverse=True)[1] + 2
-    numbers[np.searchsorted(starts, ends) - 1] = 1
-    return starts, numbers
-
-
-def _reach(starts: np.ndarray, numbers: np.ndarray, total: int) -> np.ndarray:
-    """Byte before which a repeat that begins with this phrase must end."""
-    order = suffix_array(np.append(numbers, 0))[1:]
-    one, two = order[:-1], order[1:]
-    shared = np.zeros(len(numbers) + 1, dtype=np.int64)
-    length, n = 0, len(numbers)
-    while len(one):
-        inside = (one + length < n) & (two + length < n)
-        one, two = one[inside], two[inside]
-        same = (numbers[one + length] == numbers[two + length]) & (numbers[one + length] != 1)
-        one, two, length = one[same], two[same], length + 1
-        shared[one] = shared[two] = length
-    return np.append(starts, [total, total])[np.minimum(np.arange(n) + shared[:n] + 1, n)]
+
+def _in_order(stretches: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The places of ``numbers`` in the order of the suffixes from there to the ends of their stretches."""
+    last = np.flatnonzero(np.diff(stretches, append=-1)) + 1
+    sequence = np.append(np.insert(numbers, last, 1), 0)
+    places = np.insert(np.arange(len(numbers)), last, -1)
+    order = places[suffix_array(sequence)[1:]]
+    return order[order >= 0]
+
+
+def _shared_bytes(levels: dict[int, np.ndarray], stops: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes from ``one`` and ``two`` share, counted up to twice the largest level."""
+    shared = np.zeros(len(one), dtype=np.int64)
+    most = np.minimum(stops[one] - one, stops[two] - two)
+    for size, hashes in sorted(levels.items(), reverse=True):
+        fits = np.flatnonzero(shared + size <= most)
+        same = hashes[one[fits] + shared[fits]] == hashes[two[fits] + shared[fits]]
+        shared[fits[same]] += size
+    return shared
 
 
 def _repeated(block: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
     """Whether the window from each byte also starts elsewhere in the block."""
     out = np.zeros(len(block), dtype=bool)
-    starts, numbers = _phrases(block, ends)
-    reach = _reach(starts, numbers, len(block))
-    at = np.arange(max(0, len(block) - window + 1))
-    at = at[at + window <= ends[np.searchsorted(ends, at, side="right")]]
-    # The first cut that both occurrences are sure to have: the bytes that decide on it are in the window.
-    phrase = np.minimum(np.searchsorted(starts, at + CUT_BYTES), len(starts) - 1)
-    near = (at + window <= reach[phrase]) | (starts[phrase] > at + window) | (starts[phrase] < at + CUT_BYTES)
-    at = at[near]
-    hashes = repeats.window_hashes(repeats.wide(block), window)[at] if len(at) else at
-    _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    out[at[times[kind] > 1]] = True
+    stops = np.repeat(ends, np.diff(ends, prepend=0))
+    levels = {1: repeats.wide(block)}
+    while 2 * max(levels) <= min(window, len(block)):
+        size = max(levels)
+        levels[2 * size] = repeats.blend(levels[size][:-size], levels[size][size:])
+
+    def read(starts: np.ndarray, before: np.ndarray, numbers: np.ndarray, stretches: np.ndarray) -> None:
+        """Mark the repeated ones of the windows that begin at ``starts`` or up to ``before`` bytes earlier."""
+        order = _in_order(stretches, numbers)
+        at, before = starts[order], before[order]
+        shared = np.append(0, _shared_bytes(levels, stops, at[:-1], at[1:]))
+        earlier = np.zeros(len(at), dtype=np.uint64)  # hash of the bytes between window and suffix
+        for ahead in range(window):
+            group = np.cumsum(shared < window - ahead)
+            inside = np.flatnonzero((at - ahead + window <= stops[at]) & (np.bincount(group)[group] > 1))
+            _, kind, times = np.unique(
+                repeats.blend(group[inside].astype(np.uint64), earlier[inside]), return_inverse=True, return_counts=True
+            )
+            out[at[inside[times[kind] > 1]] - ahead] = True
+            kept = np.flatnonzero(before > ahead)
+            if not len(kept):
+                break
+            shared = np.minimum.reduceat(shared[: kept[-1] + 1], np.append(0, kept[:-1] + 1))
+            at, before = at[kept], before[kept]
+            earlier = repeats.blend(earlier[kept], levels[1][at - ahead - 1])
+
+    windows = np.flatnonzero(np.arange(len(block)) + window <= stops)
+    if CUT_BYTES in levels and window >= CUT_BYTES:
+        starts = np.flatnonzero(levels[CUT_BYTES] & np.uint64(PHRASE_BYTES - 1) == 0)
+        starts = starts[starts + CUT_BYTES <= stops[starts]]
+        if len(starts):
+            begins = stops[starts] - np.diff(ends, prepend=0)[np.searchsorted(ends, starts, side="right")]
+            before = starts - np.maximum(np.append(-1, starts[:-1]) + 1, begins)
+            read(starts, np.minimum(before, window - CUT_BYTES), _phrase_numbers(block, stops, starts), stops[starts])
+            following = np.append(starts, len(block) + window)[np.searchsorted(starts, windows)]
+            windows = windows[following + CUT_BYTES > windows + window]
+    if len(windows):  # no phrase begins in these: sort their bytes
+        change = np.zeros(len(block) + 1, dtype=np.int64)
+        np.add.at(change, windows, 1)
+        np.add.at(change, windows + window, -1)
+        starts = np.flatnonzero(np.cumsum(change[:-1]))
+        apart = (np.diff(starts, prepend=-2) != 1) | (np.diff(stops[starts], prepend=-1) != 0)
+        read(starts, np.zeros(len(starts), dtype=np.int64), block[starts].astype(np.int64) + 2, np.cumsum(apart))
     return out
 
 

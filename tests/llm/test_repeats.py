@@ -48,6 +48,35 @@ def test_suffix_array_is_the_sorted_order():
             assert suffixes.suffix_array(symbols).tolist() == sorted(range(n + 1), key=lambda i: listed[i:])
 
 
+def longest_elsewhere(texts, which, at):
+    """Length of the longest run from a place of one text that also starts at another place."""
+    own, best = texts[which][at:], 0
+    for i, other in enumerate(texts):
+        for j in range(len(other)):
+            if (i, j) != (which, at):
+                n = 0
+                while n < min(len(own), len(other) - j) and own[n] == other[j + n]:
+                    n += 1
+                best = max(best, n)
+    return best
+
+
+def test_factors_are_greedy():
+    chance = random.Random(4)
+    texts = [[chance.randrange(4) for _ in range(chance.randrange(1, 40))] for _ in range(8)]
+    ends = np.cumsum([len(t) for t in texts])
+    heads = ends - [len(t) for t in texts]
+    index = passages.Index(np.array(sum(texts, []), dtype=np.uint64), ends, 35)
+    found = {int(a): int(n) for a, _, n in zip(*passages.factors(index, heads), strict=True)}
+    want = {}
+    for which, text in enumerate(texts):
+        at = 0
+        while at < len(text):
+            want[int(heads[which]) + at] = n = longest_elsewhere(texts, which, at)
+            at += max(n, 1)
+    assert found == want
+
+
 @pytest.mark.parametrize(("window", "gram", "seed"), [(200, 32, 1), (40, 8, 2), (40, 8, 3)])
 def test_repeated_strings_go(spark, window, gram, seed):
     texts = spliced(seed, 40, 90)
