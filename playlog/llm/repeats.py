@@ -91,6 +91,18 @@ def _slices(texts: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+def _joined(rows: DataFrame, few: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` joined to ``few``, whose ``n`` says how many of ``total`` rows have a key.
+
+    Keys of more than a thousandth of the rows, which are under a thousand, are
+    broadcast, so their rows aren't gathered in one task.
+    """
+    often = F.col("n") > total / 1000
+    common = F.broadcast(few.where(often).drop("n"))
+    rare = rows.join(F.broadcast(few.where(often).select(keys).distinct()), keys, "left_anti")
+    return rows.join(common, keys).unionByName(rare.join(few.where(~often).drop("n"), keys))
+
+
 def spans(
     docs: DataFrame,
     symbols: Callable[[bytes], np.ndarray],
@@ -131,8 +143,8 @@ def spans(
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_doc"))
     found = stored(keyed.mapInPandas(find, "_doc long, anchor long, region long, start int, windows int"), "regions")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(found.join(anchors, "anchor"), "shared")
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchors")
+    shared = stored(_joined(found, anchors, ["anchor"], found.count()), "shared")
     kinds = stored(
         shared.groupBy("anchor", "region").agg(
             F.count("*").alias("n"), F.min(F.struct("_doc", "start", "windows")).alias("one")
@@ -141,9 +153,10 @@ def spans(
     )
 
     # Gather the symbols of one region of each kind, by way of the texts.
-    parts = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / F.lit(CHUNK_REGIONS)).cast("int").alias("parts"))
+    count = kinds.count()
+    parts = kinds.groupBy("anchor").agg(F.count("*").alias("n")).withColumn("parts", F.ceil(F.col("n") / CHUNK_REGIONS).cast("int"))
     wanted = (
-        kinds.join(parts, "anchor")
+        _joined(kinds, parts, ["anchor"], count)
         .groupBy(F.col("one._doc").alias("_doc"))
         .agg(F.collect_list(F.struct("anchor", "region", "parts", "n", "one.start", "one.windows")).alias("wanted"))
     )
@@ -159,7 +172,7 @@ def spans(
                     rows.append((doc, *(w[name] for name in names), piece.tobytes()))
             yield pd.DataFrame(rows, columns=["_doc", *names, "piece"])
 
-    blocks = max(1, math.ceil(kinds.count() / BLOCK_REGIONS))
+    blocks = max(1, math.ceil(count / BLOCK_REGIONS))
     own = F.pmod("region", "parts")
     pieces = (
         keyed.join(wanted, "_doc")
@@ -183,13 +196,18 @@ def spans(
             {
                 "anchor": block["anchor"].to_numpy()[of],
                 "region": block["region"].to_numpy()[of],
+                "n": block["n"].to_numpy()[of],
                 "skipped": at[first] - np.concatenate([[0], ends])[of],
                 "windows": np.diff(np.append(first, len(at))),
             }
         )
 
-    repeated = pieces.groupBy("block").applyInPandas(resolve, "anchor long, region long, skipped int, windows int")
-    everything = shared.drop("windows").join(repeated, ["anchor", "region"]).withColumn("start", F.col("start") + F.col("skipped"))
+    repeated = stored(
+        pieces.groupBy("block").applyInPandas(resolve, "anchor long, region long, n long, skipped int, windows int"), "repeated"
+    )
+    everything = _joined(shared.drop("windows"), repeated, ["anchor", "region"], shared.count()).withColumn(
+        "start", F.col("start") + F.col("skipped")
+    )
     by_doc = everything.groupBy("_doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return keyed.join(by_doc, "_doc", "left").drop("_doc")
 
