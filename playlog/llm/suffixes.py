@@ -22,7 +22,7 @@ WINDOW_BYTES = 200
 ANCHOR_BYTES = 32
 CUT_BYTES = 8
 """Bytes that decide whether a phrase begins with them. Phrases overlap by as many, so none is the beginning of another."""
-PHRASE_BYTES = 16
+PHRASE_BYTES = 32
 """Expected length of a phrase; a power of 2."""
 
 
