@@ -32,15 +32,20 @@ class Index:
     def __init__(self, block: np.ndarray, ends: np.ndarray, window: int):
         self.stops = np.repeat(ends, np.diff(ends, prepend=0))
         at = np.arange(len(block))
-        self.ranks = {1: np.unique(block, return_inverse=True)[1] + 1}
+        self.ranks = {1: self._numbered(block)}
         while (size := max(self.ranks)) < window:
             rank = self.ranks[size]
             following = np.where(at + size < self.stops, rank[np.minimum(at + size, len(block) - 1)], 0)
-            self.ranks[2 * size] = np.unique(rank * (len(block) + 1) + following, return_inverse=True)[1] + 1
+            self.ranks[2 * size] = self._numbered(rank.astype(np.int64) * (len(block) + 1) + following)
         self.order = np.argsort(self.ranks[size], kind="stable")
         self.place = np.empty(len(block), dtype=np.int64)
         self.place[self.order] = at
 
+    @staticmethod
+    def _numbered(keys: np.ndarray) -> np.ndarray:
+        """Numbers from 1, in the order of the keys; small ones, as there is an array for every size."""
+        return np.unique(keys, return_inverse=True)[1].astype(np.int32) + np.int32(1)
+
     def _shared(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         shared = np.zeros(len(one), dtype=np.int64)
         most = np.minimum(self.stops[one] - one, self.stops[two] - two)
@@ -91,6 +96,21 @@ def _repeated(block: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
     return out
 
 
+def _without(text: bytes, spans, window: int) -> tuple[int, int, bytes]:
+    """Number of words, of words in ``spans``, and the other words joined by spaces; no object is made for each word."""
+    letters = np.frombuffer(text + b" ", dtype=np.uint8).copy()
+    white = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    edges = np.flatnonzero(np.diff(white, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    gone = repeats.covered(spans, len(starts), window)
+    letters[ends] = 32
+    change = np.zeros(len(letters) + 1, dtype=np.int8)
+    change[starts[~gone]] += 1
+    change[ends[~gone] + 1] -= 1
+    kept = letters[np.cumsum(change[:-1], dtype=np.int8) > 0]
+    return len(starts), int(gone.sum()), kept[:-1].tobytes()
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = ANCHOR_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, ``kept`` for every document.
 
@@ -105,9 +125,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = ANCH
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, listed in zip(texts, spans, strict=True):
-            words = text.split()
-            gone = repeats.covered(listed, len(words), window)
-            out.append((len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])))
+            out.append(_without(text, listed, window))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
     return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
