@@ -3,10 +3,14 @@
 A row gives one entry of a source's vector; entries without a row are 0. Every
 source needs at least one row, if only with value 0. Vectors may have as many
 positions as there are tracks or plays: neither a vector nor a centre is ever
-held in one place. Centres are tables with a row per position, joined to the
-entries by position. A distance is the entry's share summed per source,
-|x|^2 - 2xc + |c|^2, so only one row per source is shuffled to label it. The
-Spark driver sees counts, costs and norms of k clusters.
+held in one place.
+
+The entries are kept in blocks of neighbouring positions. A distance is
+|x|^2 - 2xc + |c|^2, and each block knows its share of it: it has all entries
+that its part of a centre is the mean of. A pass therefore reads every entry
+once, where it lies, and shuffles one row per source and block. Only the
+sources' labels are broadcast, and fits with different numbers of centres share
+their passes. The Spark driver sees counts, costs and norms of the clusters.
 
 The vectors are meant to have Euclidean length 0 or 1, as rounding is judged by
 that. Distances closer than :data:`SAME` count as equal.
@@ -15,11 +19,15 @@ that. Distances closer than :data:`SAME` count as equal.
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.sources.tables import new_output, remove
@@ -30,88 +38,212 @@ STARTS_PER_CENTRE = 3
 """Sources compared with each other for every start that is needed."""
 TOLERANCE = 1e-4
 """A seeded fit ends when a pass lowers the cost by less than this share."""
+BLOCKS_PER_CORE = 4
+"""Blocks of positions for each core, about equal in entries."""
 
 
 @dataclass
 class Fit:
-    """A finished fit; ``labels`` stays persisted until :meth:`close`."""
+    """A finished fit; ``labels`` can be read until :meth:`close`."""
 
     labels: DataFrame  # source_id, cluster, sq_dist
     centres: DataFrame  # position, c0, c1, ...
     k: int
     cost: float
+    path: str
 
     def close(self) -> None:
-        self.labels.unpersist()
+        remove(self.labels.sparkSession, self.path)
 
 
 def cached_entries(entries: DataFrame) -> DataFrame:
-    """Persist the entries by position, so that centres are summed where they lie."""
-    points = entries.select("source_id", "position", "value").repartition("position").persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist the entries as ``block, source_id, positions, values``, a row per source and block."""
+    blocks = BLOCKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism
+    ranged = entries.where("source_id IS NOT NULL").select("source_id", "position", "value").repartitionByRange(blocks, "position")
+    points = ranged.withColumn("block", F.spark_partition_id()).repartitionById(blocks, "block").groupBy("block", "source_id").agg(
+        F.collect_list(F.col("position").cast("long")).alias("positions"), F.collect_list("value").alias("values")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     if points.isEmpty():
         points.unpersist()
         raise ValueError("k-means needs at least one point; the input is empty")
     return points
 
 
-def _numbers(numbers: list[float]) -> str:
-    """An array as SQL text, which stays out of the generated code, so that all passes share it."""
-    return f"cast(split('{' '.join(repr(float(x)) for x in numbers)}', ' ') AS array<double>)"
+def _single(points: DataFrame) -> DataFrame:
+    """The blocks' entries as ``source_id, position, value`` again."""
+    return points.selectExpr("source_id", "inline(arrays_zip(positions, values))").toDF("source_id", "position", "value")
 
 
-def _means(points: DataFrame, labels: DataFrame, members: list[int], old: DataFrame | None) -> DataFrame:
-    """Centres of labelled sources; a cluster without members keeps its old centre."""
-    entries = points.join(labels, "source_id").select("position", "cluster", "value")
-    for j, count in enumerate(members):
-        if not count:
-            entries = entries.unionByName(old.selectExpr("position", f"{j} AS cluster", f"c{j} AS value"))
-    k = range(len(members))
-    sums = ", ".join(f"sum(CASE WHEN cluster = {j} THEN value ELSE 0D END)" for j in k)
-    sizes = _numbers([max(1, m) for m in members])
-    means = entries.groupBy("position").agg(F.expr(f"array({sums}) AS sums")).selectExpr(
-        "position", f"zip_with(sums, {sizes}, (s, m) -> s / m) AS means"
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a column of lists, and the size of each list."""
+    return (
+        np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]),
+        np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in column.chunks]),
     )
-    return means.selectExpr("position", *(f"means[{j}] AS c{j}" for j in k))
 
 
-def _labelled(points: DataFrame, centres: DataFrame, norms: list[float]) -> DataFrame:
-    """Nearest centre of every source; the lowest number on a tie."""
-    dots = ", ".join(f"sum(value * coalesce(c{j}, 0D))" for j in range(len(norms)))
-    sums = points.join(centres, "position", "left").groupBy("source_id").agg(
-        F.expr("sum(value * value) AS square"), F.expr(f"array({dots}) AS dots")
-    )
-    away = sums.selectExpr("source_id", f"zip_with(dots, {_numbers(norms)}, (d, n) -> square - 2 * d + n) AS away")
-    return away.selectExpr("source_id", "away", "array_min(away) AS least").selectExpr(
-        "source_id",
-        f"cast(array_position(transform(away, d -> d <= least + {SAME}D), true) - 1 AS int) AS cluster",
-        f"CASE WHEN least > {SAME}D THEN least ELSE 0D END AS sq_dist",
+def _block_means(block: pa.Table, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's part of every centre: ``(means, positions, place, values, sizes)``.
+
+    ``means`` has a row per centre and a column per position; ``place`` is the
+    column of each entry and ``sizes`` each source's number of entries.
+    """
+    flat, sizes = _lists(block["positions"])
+    values, _ = _lists(block["values"])
+    place, positions = pd.factorize(flat)
+    clusters, counts = _lists(block["clusters"])
+    firsts = np.cumsum(counts) - counts
+    sums = np.zeros(len(members) * len(positions))
+    for nth in range(counts.max(initial=0)):
+        has = counts > nth
+        rows = np.repeat(has, sizes)
+        cluster = np.repeat(clusters[firsts[has] + nth].astype(np.int64), sizes[has])
+        np.add.at(sums, cluster * len(positions) + place[rows], values[rows])
+    means = sums.reshape(len(members), -1) / np.array(members, dtype=float)[:, None]
+    return means, positions, place, values, sizes
+
+
+def _with_clusters(points: DataFrame, clusters: DataFrame) -> DataFrame:
+    listed = F.coalesce("clusters", F.array().cast("array<int>")).alias("clusters")
+    return points.join(F.broadcast(clusters), "source_id", "left").select("block", "source_id", "positions", "values", listed)
+
+
+def _listed(rows: np.ndarray) -> pa.ListArray:
+    """A column of lists, one for each row of the array."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _products(points: DataFrame, clusters: DataFrame, members: list[int], active: list[int]) -> DataFrame:
+    """``source_id, products``: each vector's product with itself and with every active centre.
+
+    ``clusters`` lists the centres that a source is a member of. The row without
+    a source has the centres' squared norms.
+    """
+
+    def shares(block: pa.Table) -> pa.Table:
+        means, _, place, values, sizes = _block_means(block, members)
+        starts = np.cumsum(sizes) - sizes
+        found = np.zeros((len(sizes) + 1, len(active) + 1))
+        found[:-1, 0] = np.add.reduceat(values * values, starts)
+        for n, j in enumerate(active, 1):
+            found[:-1, n] = np.add.reduceat(values * means[j][place], starts)
+            found[-1, n] = means[j] @ means[j]
+        sources = pa.chunked_array([*block["source_id"].chunks, pa.nulls(1, pa.int64())])
+        return pa.table([sources, _listed(found)], names=["source_id", "products"])
+
+    def totals(bucket: pa.Table) -> pa.Table:
+        encoded = bucket["source_id"].combine_chunks().dictionary_encode("encode")
+        source = encoded.indices.to_numpy()
+        order = np.argsort(source, kind="stable")
+        flat, _ = _lists(bucket["products"])
+        firsts = np.flatnonzero(np.diff(source[order], prepend=-1))
+        found = np.add.reduceat(flat.reshape(len(source), -1)[order], firsts)
+        return pa.table([encoded.dictionary, _listed(found)], names=["source_id", "products"])
+
+    schema = "source_id long, products array<double>"
+    shared = _with_clusters(points, clusters).groupBy("block").applyInArrow(shares, schema)
+    buckets = BLOCKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+    return shared.groupBy(F.pmod(F.xxhash64("source_id"), F.lit(buckets))).applyInArrow(
+        lambda _, bucket: totals(bucket), schema
     )
 
 
-def _lloyd(points: DataFrame, starts: list[int], max_iter: int, tolerance: float | None) -> Fit:
-    """Refine from the given sources until no label changes, or the cost hardly falls."""
-    spark, k = points.sparkSession, len(starts)
-    labels = spark.createDataFrame(list(zip(starts, range(k))), "source_id long, cluster int")
-    members, centres, path, seen, cost = [1] * k, None, None, None, None
+def _centres(points: DataFrame, clusters: DataFrame, members: list[int]) -> DataFrame:
+    """``position, c0, c1, ...``: the means of the listed members."""
+    names = [f"c{j}" for j in range(len(members))]
+
+    def parts(block: pa.Table) -> pa.Table:
+        means, positions, *_ = _block_means(block, members)
+        return pa.table([pa.array(positions), *map(pa.array, means)], names=["position", *names])
+
+    schema = "position long, " + ", ".join(f"{c} double" for c in names)
+    return _with_clusters(points, clusters).groupBy("block").applyInArrow(parts, schema)
+
+
+def _labelled(products: DataFrame, norms: list[float], fits: list[range]) -> DataFrame:
+    """``source_id, clusters, sq_dists``: for each fit the nearest centre, the lowest number on a tie."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, _ = _lists(pa.chunked_array([batch["products"]]))
+            rows = flat.reshape(batch.num_rows, len(norms) + 1)
+            away = rows[:, :1] - 2 * rows[:, 1:] + np.array(norms)
+            clusters, least, at = [], [], 0
+            for fit in fits:
+                own = away[:, at : at + len(fit)]
+                least.append(own.min(axis=1))
+                clusters.append(fit.start + np.argmax(own <= least[-1][:, None] + SAME, axis=1))
+                at += len(fit)
+            far = np.stack(least, axis=1)
+            columns = [batch["source_id"], _listed(np.stack(clusters, axis=1).astype(np.int32)), _listed(np.where(far > SAME, far, 0.0))]
+            yield pa.RecordBatch.from_arrays(columns, names=["source_id", "clusters", "sq_dists"])
+
+    return products.where("source_id IS NOT NULL").mapInArrow(nearest, "source_id long, clusters array<int>, sq_dists array<double>")
+
+
+def _lloyd(points: DataFrame, starts: list[int], ks: list[int], max_iter: int, tolerance: float | None, keep: bool = False) -> list[Fit | float]:
+    """Refine fits of several sizes from the first of the given sources, all in the same passes.
+
+    A fit ends when no label changes, or the cost hardly falls. Returns the
+    costs, or with ``keep`` the only fit. Centres are numbered through all fits.
+    """
+    spark = points.sparkSession
+    ends = np.cumsum([len(starts[:k]) for k in ks]).tolist()
+    running = fits = [range(a, b) for a, b in zip([0, *ends], ends)]
+    first = [(s, [f[i] for f in fits if i < len(f)]) for i, s in enumerate(starts[: max(ks)])]
+    clusters = spark.createDataFrame(first, "source_id long, clusters array<int>")
+    members, seen, costs, path, left = [1] * ends[-1], {}, {}, None, {}
     for step in range(max_iter + 1):
-        new, norms = new_output(spark, "centres"), Observation()
-        moved = _means(points, labels, members, centres)
-        squares = (F.expr(f"sum(c{j} * c{j}) AS c{j}") for j in range(k))
-        moved.observe(norms, *squares).write.parquet(new)
-        if path:
-            remove(spark, path)
-            labels.unpersist()
-        path, centres = new, spark.read.schema(moved.schema).parquet(new)
-        labels = _labelled(points, centres, [norms.get[f"c{j}"] for j in range(k)]).persist(StorageLevel.MEMORY_AND_DISK)
-        stats = labels.groupBy("cluster").agg(
-            F.count("*"), F.sum("sq_dist"), F.bit_xor(F.xxhash64("source_id"))
+        new = new_output(spark, "products")
+        products = _products(points, clusters, members, [j for f in running for j in f])
+        products.write.parquet(new)
+        products = spark.read.schema(products.schema).parquet(new)
+        labels = _labelled(products, products.where("source_id IS NULL").first()["products"][1:], running)
+        stats = labels.selectExpr("source_id", "inline(arrays_zip(clusters, sq_dists))").groupBy("clusters").agg(
+            F.count("*"), F.sum("sq_dists"), F.bit_xor(F.xxhash64("source_id"))
         ).collect()
-        found = {cluster: (count, code) for cluster, count, _, code in stats}
-        before, cost = cost, sum(s[2] for s in stats)
-        if found == seen or (tolerance is not None and before is not None and before - cost <= tolerance * before):
+        going = []
+        for fit in running:
+            found = {cluster: (count, code) for cluster, count, _, code in stats if cluster in fit}
+            before, cost = costs.get(fit), sum(s[2] for s in stats if s[0] in fit)
+            if found != seen.get(fit) and (tolerance is None or before is None or before - cost > tolerance * before):
+                going.append(fit)
+            seen[fit], costs[fit] = found, cost
+        if not going or step == max_iter:
             break
-        members, seen = [found.get(j, (0, 0))[0] for j in range(k)], found
-    return Fit(labels, centres, k, cost)
+        for centre in (j for fit in going for j in fit):
+            count = next((s[1] for s in stats if s[0] == centre), 0)
+            if count:
+                members[centre] = count
+                left.pop(centre, None)
+            elif centre not in left:  # it stays where it is: the mean of those that left
+                folder = new_output(spark, "members")
+                had = clusters.where(F.array_contains("clusters", centre)).select("source_id", F.lit(centre).alias("centre"))
+                had.write.parquet(folder)
+                left[centre] = spark.read.schema(had.schema).parquet(folder)
+        if path:
+            remove(spark, path)
+        path, clusters = new, labels.select("source_id", "clusters")
+        if going != running:
+            wanted = [j for fit in going for j in fit]
+            clusters = clusters.select("source_id", F.filter("clusters", lambda c: c.isin(wanted)).alias("clusters"))
+        running = going
+        old = [had for centre, had in left.items() if any(centre in fit for fit in running)]
+        if old:
+            old = reduce(DataFrame.unionByName, old).groupBy("source_id").agg(F.collect_list("centre").alias("old"))
+            both = F.concat("clusters", F.coalesce("old", F.array().cast("array<int>")))
+            clusters = clusters.join(old, "source_id", "left").select("source_id", both.alias("clusters"))
+    result = [costs[fit] for fit in fits]
+    if keep:
+        centres, folder = _centres(points, clusters, members), new_output(spark, "centres")
+        centres.write.parquet(folder)
+        single = labels.selectExpr("source_id", "clusters[0] AS cluster", "sq_dists[0] AS sq_dist")
+        result = [Fit(single, spark.read.schema(centres.schema).parquet(folder), ends[-1], *result, new)]
+    else:
+        remove(spark, new)
+    if path:
+        remove(spark, path)
+    return result
 
 
 def reproducible_starts(points: DataFrame, k: int) -> list[int]:
@@ -129,12 +261,12 @@ def seeded_starts(points: DataFrame, k: int, seed: int = 42) -> list[int]:
     of a smaller one if ``k`` is cut afterwards.
     """
     rounded = F.round(F.col("value") * 1e9).cast("long")
-    same = points.where(rounded != 0).groupBy("source_id").agg(F.sum(F.xxhash64("position", rounded).cast("decimal(20,0)")).alias("code"))
+    same = _single(points).where(rounded != 0).groupBy("source_id").agg(F.sum(F.xxhash64("position", rounded).cast("decimal(20,0)")).alias("code"))
     every = points.select("source_id").distinct().join(same, "source_id", "left")
     different = every.groupBy("code").agg(F.min("source_id").alias("source_id"))
     drawn = different.orderBy(F.xxhash64(F.lit(seed), "source_id"), "source_id").limit(STARTS_PER_CENTRE * k).select("source_id")
     ids = [r[0] for r in drawn.collect()]
-    chosen = points.where(F.col("source_id").isin(ids))
+    chosen = _single(points.where(F.col("source_id").isin(ids)))
     pairs = chosen.join(chosen.select("position", F.col("source_id").alias("other"), F.col("value").alias("theirs")), "position")
     dots = {(a, b): dot for a, b, dot in pairs.groupBy("source_id", "other").agg(F.sum(F.col("value") * F.col("theirs"))).collect()}
 
@@ -164,19 +296,14 @@ def fit(
     """
     if starts is None:
         starts = reproducible_starts(points, k) if reproducible else seeded_starts(points, k, seed)
-    return _lloyd(points, starts[:k], max_iter, None if reproducible else TOLERANCE)
-
-
-def costs(points: DataFrame, largest: int, reproducible: bool = False, seed: int = 42) -> Callable[[int], float]:
-    """Cost of a fit as a function of k, up to ``largest``, with the starts chosen once."""
-    starts = reproducible_starts(points, largest) if reproducible else seeded_starts(points, largest, seed)
+    return _lloyd(points, starts, [k], max_iter, None if reproducible else TOLERANCE, keep=True)[0]
 
-    def cost(k: int) -> float:
-        fitted = fit(points, k, reproducible=reproducible, starts=starts)
-        fitted.close()
-        return fitted.cost
 
-    return cost
+def costs(points: DataFrame, ks: Iterable[int], reproducible: bool = False, max_iter: int = 100, seed: int = 42) -> dict[int, float]:
+    """Cost of a fit for each k; all fits share their passes and the choice of starts."""
+    ks = list(ks)
+    starts = reproducible_starts(points, max(ks)) if reproducible else seeded_starts(points, max(ks), seed)
+    return dict(zip(ks, _lloyd(points, starts, ks, max_iter, None if reproducible else TOLERANCE)))
 
 
 def dense_centres(fitted: Fit) -> DataFrame:

@@ -104,3 +104,18 @@ def test_equal_and_zero_vectors(spark):
     assert centres[0] == (0, 0) and centres[2] == pytest.approx((1, 0)) and math.hypot(*centres[1]) == pytest.approx(1)
     with pytest.raises(ValueError, match="empty"):
         sk.cached_entries(entries.limit(0))
+
+
+def test_fits_of_a_cost_curve_share_their_passes(spark, tmp_path):
+    # Sources 40 to 51 repeat three playlists, so some starts are equal and lose all members.
+    plays = random_plays(4) + [(40 + s, m, 7 + s % 3 + m) for s in range(12) for m in range(3)]
+    detections(spark, plays).write.parquet(f"{tmp_path}/detections.parquet")
+    ids, vectors = dense(pl.unit_entries(spark.read.parquet(f"{tmp_path}/detections.parquet")))
+    spark.sparkContext.setJobGroup("cost-curve", "all sizes")
+    try:
+        found = {r["k"]: r["wsse"] for r in clustering.playlist_cost_curve_reproducible(spark, str(tmp_path)).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("cost-curve"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {k: pytest.approx(brute_lloyd(ids, vectors, k, same=1e-12)[2].sum(), abs=1e-9) for k in range(2, 19, 2)}
+    assert jobs < 150
