@@ -2,15 +2,20 @@
 
 A row gives one entry of a source's vector; entries without a row are 0. Every
 source needs at least one row, if only with value 0. Vectors may have as many
-positions as there are tracks or plays: neither a vector nor a centre is ever
-held in one place.
+positions as there are tracks or plays.
 
-The entries are kept in blocks of neighbouring positions. A distance is
-|x|^2 - 2xc + |c|^2, and each block knows its share of it: it has all entries
-that its part of a centre is the mean of. A pass therefore reads every entry
-once, where it lies, and shuffles one row per source and block. Only the
-sources' labels are broadcast, and fits with different numbers of centres share
-their passes. The Spark driver sees counts, costs and norms of the clusters.
+Most positions of long playlists belong to few sources. K-means needs only
+distances, so the part of the vectors at positions that only the
+:data:`LONGEST` longest have is turned into as many coordinates as there are such
+sources, with the same distances. What is left is narrow: a pass reads one row
+per source, adds up the members of each centre and shuffles only these sums.
+Fits with different numbers of centres share their passes.
+
+Vectors that stay wide, such as those over millions of tracks, are fitted in
+blocks of neighbouring positions. A distance is |x|^2 - 2xc + |c|^2, and each
+block knows its share of it: it has all entries that its part of a centre is the
+mean of. Then neither a vector nor a centre is ever held in one place; a pass
+shuffles one row per source and block and broadcasts the sources' labels.
 
 The vectors are meant to have Euclidean length 0 or 1, as rounding is judged by
 that. Distances closer than :data:`SAME` count as equal.
@@ -32,6 +37,7 @@ from pyspark.sql import functions as F
 
 from playlog.sources.tables import new_output, remove
 
+PRODUCTS = "source_id long, products array<double>"
 SAME = 1e-12
 """Squared distances that differ by less are equal."""
 STARTS_PER_CENTRE = 3
@@ -40,6 +46,14 @@ TOLERANCE = 1e-4
 """A seeded fit ends when a pass lowers the cost by less than this share."""
 BLOCKS_PER_CORE = 4
 """Blocks of positions for each core, about equal in entries."""
+LONGEST = 1000
+"""Sources with the most entries, whose own positions are turned into coordinates."""
+PER_TASK = 500_000
+"""Entries for which a pass over narrow vectors starts another task, while cores are free."""
+NARROW = 2_000_000
+"""Numbers in all centres of a pass up to which each task holds them whole."""
+CHUNK = 4096
+"""Positions whose products are taken at once."""
 
 
 @dataclass
@@ -113,6 +127,24 @@ def _listed(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
+def _added(products: DataFrame) -> DataFrame:
+    """The sum of each source's arrays, which are all equally long."""
+
+    def totals(bucket: pa.Table) -> pa.Table:
+        encoded = bucket["source_id"].combine_chunks().dictionary_encode("encode")
+        source = encoded.indices.to_numpy()
+        order = np.argsort(source, kind="stable")
+        flat, _ = _lists(bucket["products"])
+        firsts = np.flatnonzero(np.diff(source[order], prepend=-1))
+        found = np.add.reduceat(flat.reshape(len(source), -1)[order], firsts)
+        return pa.table([encoded.dictionary, _listed(found)], names=["source_id", "products"])
+
+    buckets = BLOCKS_PER_CORE * products.sparkSession.sparkContext.defaultParallelism
+    return products.groupBy(F.pmod(F.xxhash64("source_id"), F.lit(buckets))).applyInArrow(
+        lambda _, bucket: totals(bucket), PRODUCTS
+    )
+
+
 def _products(points: DataFrame, clusters: DataFrame, members: list[int], active: list[int]) -> DataFrame:
     """``source_id, products``: each vector's product with itself and with every active centre.
 
@@ -131,21 +163,7 @@ def _products(points: DataFrame, clusters: DataFrame, members: list[int], active
         sources = pa.chunked_array([*block["source_id"].chunks, pa.nulls(1, pa.int64())])
         return pa.table([sources, _listed(found)], names=["source_id", "products"])
 
-    def totals(bucket: pa.Table) -> pa.Table:
-        encoded = bucket["source_id"].combine_chunks().dictionary_encode("encode")
-        source = encoded.indices.to_numpy()
-        order = np.argsort(source, kind="stable")
-        flat, _ = _lists(bucket["products"])
-        firsts = np.flatnonzero(np.diff(source[order], prepend=-1))
-        found = np.add.reduceat(flat.reshape(len(source), -1)[order], firsts)
-        return pa.table([encoded.dictionary, _listed(found)], names=["source_id", "products"])
-
-    schema = "source_id long, products array<double>"
-    shared = _with_clusters(points, clusters).groupBy("block").applyInArrow(shares, schema)
-    buckets = BLOCKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
-    return shared.groupBy(F.pmod(F.xxhash64("source_id"), F.lit(buckets))).applyInArrow(
-        lambda _, bucket: totals(bucket), schema
-    )
+    return _added(_with_clusters(points, clusters).groupBy("block").applyInArrow(shares, PRODUCTS))
 
 
 def _centres(points: DataFrame, clusters: DataFrame, members: list[int]) -> DataFrame:
@@ -246,6 +264,194 @@ def _lloyd(points: DataFrame, starts: list[int], ks: list[int], max_iter: int, t
     return result
 
 
+def _shared_places(block: pa.Table, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(place, shared, sizes)``: each entry's place among the block's positions, and which of these other sources have too."""
+    flat, sizes = _lists(block["positions"])
+    place, positions = pd.factorize(flat)
+    shared = np.zeros(len(positions), dtype=bool)
+    shared[place[np.repeat(~np.isin(block["source_id"].to_numpy(), longest), sizes)]] = True
+    return place, shared, sizes
+
+
+def _own_coordinates(points: DataFrame, longest: np.ndarray) -> np.ndarray:
+    """A row for each of the longest sources, as far apart as their entries at positions that no other source has."""
+
+    def products(block: pa.Table) -> pa.Table:
+        place, shared, sizes = _shared_places(block, longest)
+        own = ~shared[place]
+        column = (np.cumsum(~shared) - 1)[place[own]]
+        order = np.argsort(column, kind="stable")
+        column = column[order]
+        source = np.repeat(np.searchsorted(longest, block["source_id"].to_numpy()), sizes)[own][order]
+        values = _lists(block["values"])[0][own][order]
+        found = np.zeros((len(longest), len(longest)))
+        ends = np.searchsorted(column, np.arange(0, np.count_nonzero(~shared) + CHUNK, CHUNK))
+        for n, (a, b) in enumerate(zip(ends, ends[1:])):
+            who, row = np.unique(source[a:b], return_inverse=True)
+            part = np.zeros((len(who), CHUNK))
+            part[row, column[a:b] - n * CHUNK] = values[a:b]
+            found[np.ix_(who, who)] += part @ part.T
+        some = found.any(axis=1)
+        return pa.table([pa.array(longest[some]), _listed(found[some])], names=["source_id", "products"])
+
+    rows = _added(points.groupBy("block").applyInArrow(products, PRODUCTS)).toArrow()
+    total = np.zeros((len(longest), len(longest)))
+    if rows.num_rows:
+        total[np.searchsorted(longest, rows["source_id"].to_numpy())] = _lists(rows["products"])[0].reshape(rows.num_rows, -1)
+    squares, axes = np.linalg.eigh(total)
+    kept = squares > 1e-15 * max(squares[-1], 1)
+    kept[-1] = True  # every source keeps an entry
+    return axes[:, kept] * np.sqrt(np.maximum(squares[kept], 0))
+
+
+def _narrow(points: DataFrame, centres: int) -> tuple[DataFrame, int] | None:
+    """Persisted ``source_id, positions, values`` with the same distances in few positions, and their number.
+
+    None if so many centres would still be too large.
+    """
+    spark = points.sparkSession
+    size = F.sum(F.size("positions"))
+    sizes = points.groupBy("source_id").agg(size.alias("size"))
+    longest = np.sort([r[0] for r in sizes.orderBy(F.desc("size"), "source_id").limit(LONGEST).collect()])
+
+    def count(block: pa.Table) -> pa.Table:
+        _, shared, _ = _shared_places(block, longest)
+        return pa.table([block["block"][:1], pa.array([np.count_nonzero(shared)])], names=["block", "count"])
+
+    counts = dict(sorted(points.groupBy("block").applyInArrow(count, "block int, count long").collect()))
+    width = sum(counts.values())
+    if (width + len(longest)) * centres > NARROW:
+        return None
+    starts = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
+
+    def common(block: pa.Table) -> pa.Table:
+        place, shared, sizes = _shared_places(block, longest)
+        kept = shared[place]
+        ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
+        column = starts[block["block"][0].as_py()] + np.cumsum(shared) - 1
+        lists = [pa.ListArray.from_arrays(ends, x) for x in (column[place[kept]], _lists(block["values"])[0][kept])]
+        return pa.table([block["source_id"], *lists], names=["source_id", "positions", "values"])
+
+    own = _own_coordinates(points, longest)
+    places = np.tile(np.arange(width, width + own.shape[1]), (len(longest), 1))
+    added = pa.table([pa.array(longest), _listed(places), _listed(own)], names=["source_id", "positions", "values"])
+    schema = "source_id long, positions array<long>, values array<double>"
+    both = points.groupBy("block").applyInArrow(common, schema).unionByName(spark.createDataFrame(added, schema))
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + points.agg(size).first()[0] // PER_TASK)
+    whole = both.repartition(tasks, "source_id").groupBy("source_id").agg(
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("positions", "values"))
+    )
+    return whole.persist(StorageLevel.MEMORY_AND_DISK), width + own.shape[1]
+
+
+def _dense(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """``(source ids, vectors)`` of a few sources at a time."""
+    step = max(1, NARROW // width)
+    for rows in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+        columns, sizes = _lists(pa.chunked_array([rows["positions"]]))
+        values, _ = _lists(pa.chunked_array([rows["values"]]))
+        vectors = np.zeros((rows.num_rows, width))
+        vectors[np.repeat(np.arange(rows.num_rows), sizes), columns] = values
+        yield rows["source_id"], vectors
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, the lowest number on a tie, and its squared distance."""
+    away = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+    least = away.min(axis=1)
+    return np.argmax(away <= least[:, None] + SAME, axis=1), np.where(least > SAME, least, 0.0)
+
+
+def _member_sums(vectors: DataFrame, fits: list[np.ndarray]) -> list[np.ndarray]:
+    """For each fit a row per centre: its members, their squared distances and the sum of their vectors."""
+    context = vectors.sparkSession.sparkContext
+    shared, width = context.broadcast(fits), fits[0].shape[1]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros((len(centres), width + 2)) for centres in shared.value]
+        for batch in batches:
+            for _, rows in _dense(batch, width):
+                for total, centres in zip(found, shared.value):
+                    cluster, away = _nearest(rows, centres)
+                    member = (cluster == np.arange(len(centres))[:, None]).astype(float)
+                    total += np.column_stack([member.sum(axis=1), member @ away, member @ rows])
+        found = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), _listed(found)], names=["source_id", "products"])
+
+    parts = vectors.mapInArrow(sums, PRODUCTS)
+    rows = (parts if vectors.rdd.getNumPartitions() == 1 else _added(parts)).toArrow()
+    shared.unpersist()
+    flat = _lists(rows["products"])[0].reshape(rows.num_rows, -1)
+    return np.split(flat[np.argsort(rows["source_id"].to_numpy())], np.cumsum([len(c) for c in fits])[:-1])
+
+
+def _labels(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``source_id, cluster, sq_dist`` of every source."""
+    shared, width = vectors.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sources, rows in _dense(batch, width):
+                cluster, away = _nearest(rows, shared.value)
+                yield pa.RecordBatch.from_arrays([sources, pa.array(cluster.astype(np.int32)), pa.array(away)], names=["source_id", "cluster", "sq_dist"])
+
+    return vectors.mapInArrow(label, "source_id long, cluster int, sq_dist double")
+
+
+def _refine(points: DataFrame, starts: list[int], ks: list[int], max_iter: int, tolerance: float | None, keep: bool = False) -> list[Fit | float]:
+    """As :func:`_lloyd`, which it leaves the fits to whose centres are too large to hold."""
+    narrow = _narrow(points, sum(len(starts[:k]) for k in ks))
+    if narrow is None:
+        return _lloyd(points, starts, ks, max_iter, tolerance, keep)
+    vectors, width = narrow
+    try:
+        chosen = vectors.where(F.col("source_id").isin(starts)).toArrow().combine_chunks()
+        found = {s.as_py(): row for batch in chosen.to_batches() for ids, rows in _dense(batch, width) for s, row in zip(ids, rows)}
+        fits = [np.array([found[s] for s in starts[:k]]) for k in ks]
+        # Centres that the members of each centre were nearest to; at first a centre is its start.
+        made, members = [None] * len(fits[0]), [1] * len(fits[0])
+        costs, running = [None] * len(ks), list(range(len(ks)))
+        for step in range(max_iter + 1):
+            going = []
+            for n, sums in zip(running, _member_sums(vectors, [fits[n] for n in running])):
+                count, before, cost = sums[:, 0], costs[n], float(sums[:, 1].sum())
+                moved = np.where(count[:, None] > 0, sums[:, 2:] / np.maximum(count, 1)[:, None], fits[n])
+                costs[n] = cost
+                falls = tolerance is None or before is None or before - cost > tolerance * before
+                if step < max_iter and falls and np.abs(moved - fits[n]).max() > SAME:
+                    going.append(n)
+                    if keep:
+                        made = [fits[n] if c else m for c, m in zip(count, made)]
+                        members = [int(c) or m for c, m in zip(count, members)]
+                    fits[n] = moved
+            running = going
+            if not running:
+                break
+        return [_written(points, vectors, fits[0], starts, made, members, costs[0])] if keep else costs
+    finally:
+        vectors.unpersist()
+
+
+def _written(
+    points: DataFrame, vectors: DataFrame, centres: np.ndarray, starts: list[int],
+    made: list[np.ndarray | None], members: list[int], cost: float,
+) -> Fit:
+    """The fit with its labels and, over all positions, its centres: the means of their members."""
+    spark = points.sparkSession
+    path, folder = new_output(spark, "labels"), new_output(spark, "centres")
+    labels = _labels(vectors, centres)
+    labels.write.parquet(path)
+    first = [(s, j) for j, (s, m) in enumerate(zip(starts, made)) if m is None]
+    had = [spark.createDataFrame(first, "source_id long, cluster int")]
+    for old in {id(m): m for m in made if m is not None}.values():
+        of = [j for j, m in enumerate(made) if m is old]
+        had.append(_labels(vectors, old).where(F.col("cluster").isin(of)).select("source_id", "cluster"))
+    clusters = reduce(DataFrame.unionByName, had).groupBy("source_id").agg(F.collect_list("cluster").alias("clusters"))
+    means = _centres(points, clusters, members)
+    means.write.parquet(folder)
+    return Fit(spark.read.schema(labels.schema).parquet(path), spark.read.schema(means.schema).parquet(folder), len(centres), cost, path)
+
+
 def reproducible_starts(points: DataFrame, k: int) -> list[int]:
     """The k sources with the smallest lower-case hex MD5 of their decimal id."""
     sources = points.select("source_id").distinct()
@@ -296,14 +502,14 @@ def fit(
     """
     if starts is None:
         starts = reproducible_starts(points, k) if reproducible else seeded_starts(points, k, seed)
-    return _lloyd(points, starts, [k], max_iter, None if reproducible else TOLERANCE, keep=True)[0]
+    return _refine(points, starts, [k], max_iter, None if reproducible else TOLERANCE, keep=True)[0]
 
 
 def costs(points: DataFrame, ks: Iterable[int], reproducible: bool = False, max_iter: int = 100, seed: int = 42) -> dict[int, float]:
     """Cost of a fit for each k; all fits share their passes and the choice of starts."""
     ks = list(ks)
     starts = reproducible_starts(points, max(ks)) if reproducible else seeded_starts(points, max(ks), seed)
-    return dict(zip(ks, _lloyd(points, starts, ks, max_iter, None if reproducible else TOLERANCE)))
+    return dict(zip(ks, _refine(points, starts, ks, max_iter, None if reproducible else TOLERANCE)))
 
 
 def dense_centres(fitted: Fit) -> DataFrame:

@@ -119,3 +119,21 @@ def test_fits_of_a_cost_curve_share_their_passes(spark, tmp_path):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert found == {k: pytest.approx(brute_lloyd(ids, vectors, k, same=1e-12)[2].sum(), abs=1e-9) for k in range(2, 19, 2)}
     assert jobs < 150
+
+
+def test_narrow_vectors_keep_all_distances(spark, monkeypatch):
+    monkeypatch.setattr(sk, "LONGEST", 5)
+    entries = pl.unit_entries(detections(spark, random_plays(5)))
+    ids, vectors = dense(entries)
+    points = sk.cached_entries(entries)
+    narrow, width = sk._narrow(points, 8)
+    assert vectors.shape[1] == 400 and width <= 30 + 5
+    found = {r["source_id"]: dict(zip(r["positions"], r["values"])) for r in narrow.collect()}
+    short = np.array([[found[i].get(p, 0.0) for p in range(width)] for i in ids])
+    np.testing.assert_allclose(short @ short.T, vectors @ vectors.T, atol=1e-12)
+    labels = brute_lloyd(ids, vectors, 6, same=1e-12)[1].tolist()
+    for limit in (sk.NARROW, 0):  # centres held whole, and in blocks of positions
+        monkeypatch.setattr(sk, "NARROW", limit)
+        assert (sk._narrow(points, 6) is None) == (limit == 0)
+        cluster = {r["source_id"]: r["cluster"] for r in sk.fit(points, 6, reproducible=True).labels.collect()}
+        assert [cluster[i] for i in ids] == labels
