@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from playlog.operators import similarity
@@ -35,3 +36,16 @@ def test_popular_tracks_are_split(spark):
     rows = [(s, 1) for s in range(1000)]
     tracks = similarity.played_tracks(spark.createDataFrame(rows, "source_id long, track_id long"), 50)
     assert max(r["count"] for r in tracks.groupBy("track_id", "part").count().collect()) < 100
+
+
+def test_only_the_best_partners_leave_a_task(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "AT_ONCE", 500)
+    sets = {s: {0, 1 + s % 7, 100 + s} for s in range(60)}
+    ids, tracks = list(sets), [sorted(t) for t in sets.values()]
+    found = similarity.best_partners(
+        pa.table({"source_id": ids, "tracks": tracks}), pa.table({"other": ids, "other_tracks": tracks}), 3
+    ).to_pylist()
+    assert len(found) == 60 * 3
+    best = brute(sets, 3)
+    for n, r in enumerate(found):
+        assert (r["similar_source_id"], r["shared_tracks"], r["similarity"]) == best[r["source_id"], n % 3 + 1]
