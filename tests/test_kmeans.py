@@ -151,3 +151,9 @@ def test_short_vectors_at_every_width(spark, width):
     got = {r["source_id"]: r["cluster"] for r in km.assign(vectors, centres).collect()}
     assert [got[i] for i in range(40)] == labels.tolist()
     assert km.wsse_value(vectors, km.fit_kmeans(vectors, 4)) > 0
+
+
+def test_a_pass_over_few_points_takes_one_task(spark):
+    points = km.cached_points(spark.range(50).selectExpr("id AS source_id", "array(cast(id AS double)) AS features").repartition(8))
+    assert km._in_few_tasks(points).rdd.getNumPartitions() == 1
+    points.unpersist()
