@@ -42,10 +42,12 @@ def placed_plays(detections: DataFrame, max_length: int | None = None, aligned:
         counts = counts.groupBy("hour").agg(F.max("plays").alias("plays"))
     before = window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, F.coalesce(F.sum("plays").over(before), F.lit(0)).alias("start"))
-    order = F.row_number().over(Window.partitionBy("source_id", "hour").orderBy("created_at", "track_id"))
-    if max_length is not None:
-        starts = starts.where(F.col("start") < max_length)
-    placed = plays.join(starts, keys).select("source_id", "created_at", "track_id", (F.col("start") + order - 1).alias("position"))
+    nth = F.row_number().over(Window.partitionBy("source_id", "hour").orderBy("created_at", "track_id"))
+    if max_length is None:  # numbered first, so that one sort serves the join too
+        placed = plays.withColumn("nth", nth).join(starts, keys)
+    else:
+        placed = plays.join(starts.where(F.col("start") < max_length), keys).withColumn("nth", nth)
+    placed = placed.select("source_id", "created_at", "track_id", (F.col("start") + F.col("nth") - 1).alias("position"))
     return placed if max_length is None else placed.where(F.col("position") < max_length)
 
 
@@ -151,19 +153,22 @@ def unit_entries(detections: DataFrame, max_length: int | None = None, aligned:
     The same vectors as :func:`playlist_vectors`, or with ``aligned`` those that
     have zeros where a source was silent instead of at the end.
     """
-    placed = placed_plays(_checked_tracks(detections), max_length, aligned)
-    return normalized(placed.select("source_id", "position", F.ln("track_id").alias("value")))
+    checked, value = _checked_tracks(detections), F.ln("track_id").alias("value")
+    entries = placed_plays(checked, max_length, aligned).select("source_id", "position", value)
+    # The norm of a whole playlist needs no places.
+    return normalized(entries, checked.select("source_id", value) if max_length is None else entries)
 
 
 def track_entries(detections: DataFrame) -> DataFrame:
     """``source_id, position, value``: one equal entry for every track a source has played, at length 1."""
     played = detections.select("source_id", F.col("track_id").alias("position")).distinct()
-    return normalized(played.withColumn("value", F.lit(1.0)))
+    entries = played.withColumn("value", F.lit(1.0))
+    return normalized(entries, entries)
 
 
-def normalized(entries: DataFrame) -> DataFrame:
-    """Divide every entry by the Euclidean norm of its source; zeros stay zero."""
-    norms = entries.groupBy("source_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+def normalized(entries: DataFrame, values: DataFrame) -> DataFrame:
+    """Divide every entry by the Euclidean norm of its source's ``values``; zeros stay zero."""
+    norms = values.groupBy("source_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     unit = F.when(F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(0.0)
     return entries.join(norms, "source_id").select("source_id", "position", unit.alias("value"))
 

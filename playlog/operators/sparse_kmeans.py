@@ -71,13 +71,22 @@ class Fit:
 
 
 def cached_entries(entries: DataFrame) -> DataFrame:
-    """Persist the entries as ``block, source_id, positions, values``, a row per source and block."""
+    """Persist the entries as ``block, source_id, positions, values``, a row per source and block.
+
+    The entries are read twice, first to find the blocks' borders, and are kept
+    until then.
+    """
     blocks = BLOCKS_PER_CORE * entries.sparkSession.sparkContext.defaultParallelism
-    ranged = entries.where("source_id IS NOT NULL").select("source_id", "position", "value").repartitionByRange(blocks, "position")
+    single = entries.where("source_id IS NOT NULL").select("source_id", "position", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = single.repartitionByRange(blocks, "position")
     points = ranged.withColumn("block", F.spark_partition_id()).repartitionById(blocks, "block").groupBy("block", "source_id").agg(
         F.collect_list(F.col("position").cast("long")).alias("positions"), F.collect_list("value").alias("values")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    if points.isEmpty():
+    try:
+        count = points.count()
+    finally:
+        single.unpersist()
+    if not count:
         points.unpersist()
         raise ValueError("k-means needs at least one point; the input is empty")
     return points

@@ -137,3 +137,10 @@ def test_narrow_vectors_keep_all_distances(spark, monkeypatch):
         assert (sk._narrow(points, 6) is None) == (limit == 0)
         cluster = {r["source_id"]: r["cluster"] for r in sk.fit(points, 6, reproducible=True).labels.collect()}
         assert [cluster[i] for i in ids] == labels
+
+
+def test_norms_of_whole_playlists_need_no_places(spark):
+    entries = pl.unit_entries(detections(spark, random_plays(6)))
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    # Plays meet the starts of their hours once, and the norms of their sources.
+    assert plan.count("Join Inner") == 2
