@@ -353,25 +353,47 @@ def _narrow(points: DataFrame, centres: int) -> tuple[DataFrame, int] | None:
     return whole.persist(StorageLevel.MEMORY_AND_DISK), width + own.shape[1]
 
 
+def _packed(vectors: DataFrame) -> DataFrame:
+    """Persist ``source_id, positions, values`` with each list as bytes, which every pass reads as they are."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch["source_id"]]
+            for name, kind in (("positions", np.int32), ("values", np.float64)):
+                flat, sizes = _lists(pa.chunked_array([batch[name]]))
+                columns.append(pa.array([x.tobytes() for x in np.split(flat.astype(kind), np.cumsum(sizes)[:-1])], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["source_id", "positions", "values"])
+
+    packed = vectors.mapInArrow(pack, "source_id long, positions binary, values binary").persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    return packed
+
+
+def _unpacked(column: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_lists` for lists kept as bytes."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data[ends[0] : ends[-1]], kind), np.diff(ends) // np.dtype(kind).itemsize
+
+
 def _dense(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """``(source ids, vectors)`` of a few sources at a time."""
+    """``(source ids, vectors)`` of a few packed sources at a time."""
     step = max(1, NARROW // width)
     for rows in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
-        columns, sizes = _lists(pa.chunked_array([rows["positions"]]))
-        values, _ = _lists(pa.chunked_array([rows["values"]]))
+        columns, sizes = _unpacked(rows["positions"], np.int32)
         vectors = np.zeros((rows.num_rows, width))
-        vectors[np.repeat(np.arange(rows.num_rows), sizes), columns] = values
+        vectors[np.repeat(np.arange(rows.num_rows), sizes), columns] = _unpacked(rows["values"], np.float64)[0]
         yield rows["source_id"], vectors
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest centre, the lowest number on a tie, and its squared distance."""
-    away = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+    away = np.einsum("ij,ij->i", vectors, vectors)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
     least = away.min(axis=1)
     return np.argmax(away <= least[:, None] + SAME, axis=1), np.where(least > SAME, least, 0.0)
 
 
-def _member_sums(vectors: DataFrame, fits: list[np.ndarray]) -> list[np.ndarray]:
+def _member_sums(vectors: DataFrame, fits: list[np.ndarray], tasks: int) -> list[np.ndarray]:
     """For each fit a row per centre: its members, their squared distances and the sum of their vectors."""
     context = vectors.sparkSession.sparkContext
     shared, width = context.broadcast(fits), fits[0].shape[1]
@@ -388,7 +410,7 @@ def _member_sums(vectors: DataFrame, fits: list[np.ndarray]) -> list[np.ndarray]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), _listed(found)], names=["source_id", "products"])
 
     parts = vectors.mapInArrow(sums, PRODUCTS)
-    rows = (parts if vectors.rdd.getNumPartitions() == 1 else _added(parts)).toArrow()
+    rows = (parts if tasks == 1 else _added(parts)).toArrow()
     shared.unpersist()
     flat = _lists(rows["products"])[0].reshape(rows.num_rows, -1)
     return np.split(flat[np.argsort(rows["source_id"].to_numpy())], np.cumsum([len(c) for c in fits])[:-1])
@@ -412,8 +434,10 @@ def _refine(points: DataFrame, starts: list[int], ks: list[int], max_iter: int,
     narrow = _narrow(points, sum(len(starts[:k]) for k in ks))
     if narrow is None:
         return _lloyd(points, starts, ks, max_iter, tolerance, keep)
-    vectors, width = narrow
+    vectors, width = _packed(narrow[0]), narrow[1]
+    narrow[0].unpersist()
     try:
+        tasks = vectors.rdd.getNumPartitions()
         chosen = vectors.where(F.col("source_id").isin(starts)).toArrow().combine_chunks()
         found = {s.as_py(): row for batch in chosen.to_batches() for ids, rows in _dense(batch, width) for s, row in zip(ids, rows)}
         fits = [np.array([found[s] for s in starts[:k]]) for k in ks]
@@ -422,7 +446,7 @@ def _refine(points: DataFrame, starts: list[int], ks: list[int], max_iter: int,
         costs, running = [None] * len(ks), list(range(len(ks)))
         for step in range(max_iter + 1):
             going = []
-            for n, sums in zip(running, _member_sums(vectors, [fits[n] for n in running])):
+            for n, sums in zip(running, _member_sums(vectors, [fits[n] for n in running], tasks)):
                 count, before, cost = sums[:, 0], costs[n], float(sums[:, 1].sum())
                 moved = np.where(count[:, None] > 0, sums[:, 2:] / np.maximum(count, 1)[:, None], fits[n])
                 costs[n] = cost

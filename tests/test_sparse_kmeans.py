@@ -144,3 +144,14 @@ def test_norms_of_whole_playlists_need_no_places(spark):
     plan = entries._jdf.queryExecution().optimizedPlan().toString()
     # Plays meet the starts of their hours once, and the norms of their sources.
     assert plan.count("Join Inner") == 2
+
+
+def test_passes_read_packed_vectors(spark):
+    rows = [(1, [0, 3], [0.5, 1.0]), (2, [], []), (3, [2], [-1.0])]
+    packed = sk._packed(spark.createDataFrame(rows, "source_id long, positions array<long>, values array<double>"))
+    table = packed.toArrow().combine_chunks().to_batches()[0]
+    for batch in (table, table.slice(1)):
+        ids, vectors = next(sk._dense(batch, 4))
+        every = {1: [0.5, 0, 0, 1], 2: [0] * 4, 3: [0, 0, -1, 0]}
+        assert dict(zip(ids.to_pylist(), vectors.tolist())) == {i: every[i] for i in batch["source_id"].to_pylist()}
+    packed.unpersist()
