@@ -226,3 +226,20 @@ def test_text_files_get_exact_line_numbers(spark, tmp_path):
             assert [tuple(r) for r in rows] == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_usual_timestamps_are_cast_and_others_roll_over(spark):
+    # Times made up for the test.
+    texts = {
+        "2026-02-02 17:12:15": "2026-02-02 17:12:15",
+        "2026-02-29 23:59:60": "2026-03-02 00:00:00",
+        "2026-02-02 24:00:00": "2026-02-03 00:00:00",
+        "2026-02-02 17:12:15.9": "2026-02-02 17:12:15",
+        "2026-02-02 17:12:15\n": "2026-02-02 17:12:15",
+        "0000-05-01 00:00:00": None,
+        "0000-13-01 00:00:00": "0001-01-01 00:00:00",
+        "9999-12-31 23:59:60": None,
+    }
+    found = logs.parse_timestamps(spark.createDataFrame([("f", i, f"{t}|1|2") for i, t in enumerate(texts)], "file_name string, line_no long, value string"))
+    assert [r[0] for r in found.orderBy("line_no").selectExpr("cast(created_at AS string)").collect()] == list(texts.values())
+    assert "as timestamp_ntz)" in found._jdf.queryExecution().optimizedPlan().toString().lower()
