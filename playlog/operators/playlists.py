@@ -8,10 +8,12 @@ the end to the longest playlist of the table and divides by the Euclidean
 norm, keeping an all-zero vector at zero.
 
 Queries that return whole playlists gather each source's plays in one row.
-Everything else works on :func:`placed_plays`: plays are counted per source and
-clock hour, and running sums of these counts place every play, so no task has
-more of a busy source to sort than one hour. A cut to the first N plays drops
-later hours before anything is sorted.
+Everything else works on :func:`placed_plays`: the plays of busy sources are
+counted per clock hour, and running sums of these counts place every play, so no
+task has more of a busy source to sort than one hour. Other sources are sorted
+whole. A cut to the first N plays drops later hours before anything is shuffled.
+What is known of each source or hour is small and goes to the plays, which are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -21,12 +23,23 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUSY = 100_000
+"""Plays of a source up to which one task sorts them all."""
+
 
 def _hour(at: Column) -> Column:
     """Number of the wall-clock hour since 1970."""
     return F.unix_date(at.cast("date")) * 24 + F.hour(at)
 
 
+def _cut_into_hours(detections: DataFrame) -> DataFrame:
+    """Plays with their ``hour``; sources with up to :data:`BUSY` plays have them all in one."""
+    counts = detections.groupBy("source_id").agg(F.count(F.lit(1)).alias("plays"))
+    busy = counts.where(F.col("plays") > BUSY).select("source_id", F.lit(True).alias("busy"))
+    hour = F.coalesce(F.when(F.col("busy"), _hour(F.col("created_at"))), F.lit(-(2**31)))
+    return detections.join(F.broadcast(busy), "source_id", "left").select("source_id", "created_at", "track_id", hour.alias("hour"))
+
+
 def placed_plays(detections: DataFrame, max_length: int | None = None, aligned: bool = False) -> DataFrame:
     """``source_id, created_at, track_id, position``: where each play stands in its source's vector.
 
@@ -34,20 +47,23 @@ def placed_plays(detections: DataFrame, max_length: int | None = None, aligned:
     has as many positions as the most plays of any source in it, so that equal
     positions mean equal times. ``max_length`` keeps the first so many positions.
     """
-    plays = detections.select("source_id", "created_at", "track_id", _hour(F.col("created_at")).alias("hour"))
-    counts = plays.groupBy("source_id", "hour").agg(F.count(F.lit(1)).alias("plays"))
-    keys, window = ["source_id", "hour"], Window.partitionBy("source_id")
     if aligned:  # a row for each hour of the log, whatever the number of plays
-        keys, window = ["hour"], Window.partitionBy()
-        counts = counts.groupBy("hour").agg(F.max("plays").alias("plays"))
+        plays = detections.select("source_id", "created_at", "track_id", _hour(F.col("created_at")).alias("hour"))
+        counts = plays.groupBy("source_id", "hour").agg(F.count(F.lit(1)).alias("plays"))
+        counts, keys, window = counts.groupBy("hour").agg(F.max("plays").alias("plays")), ["hour"], Window.partitionBy()
+    else:
+        plays = _cut_into_hours(detections)
+        counts = plays.groupBy("source_id", "hour").agg(F.count(F.lit(1)).alias("plays"))
+        keys, window = ["source_id", "hour"], Window.partitionBy("source_id")
     before = window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, F.coalesce(F.sum("plays").over(before), F.lit(0)).alias("start"))
+    if max_length is not None:
+        starts = starts.where(F.col("start") < max_length)
+        plays = plays.join(F.broadcast(starts.select(*keys)), keys, "left_semi")
     nth = F.row_number().over(Window.partitionBy("source_id", "hour").orderBy("created_at", "track_id"))
-    if max_length is None:  # numbered first, so that one sort serves the join too
-        placed = plays.withColumn("nth", nth).join(starts, keys)
-    else:
-        placed = plays.join(starts.where(F.col("start") < max_length), keys).withColumn("nth", nth)
-    placed = placed.select("source_id", "created_at", "track_id", (F.col("start") + F.col("nth") - 1).alias("position"))
+    placed = plays.withColumn("nth", nth).join(F.broadcast(starts), keys).select(
+        "source_id", "created_at", "track_id", (F.col("start") + F.col("nth") - 1).alias("position")
+    )
     return placed if max_length is None else placed.where(F.col("position") < max_length)
 
 
@@ -155,8 +171,11 @@ def unit_entries(detections: DataFrame, max_length: int | None = None, aligned:
     """
     checked, value = _checked_tracks(detections), F.ln("track_id").alias("value")
     entries = placed_plays(checked, max_length, aligned).select("source_id", "position", value)
+    if max_length is not None:  # few enough for one task to have all of a source's
+        squares = F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("source_id"))
+        return entries.withColumn("norm", F.sqrt(squares)).select("source_id", "position", _unit().alias("value"))
     # The norm of a whole playlist needs no places.
-    return normalized(entries, checked.select("source_id", value) if max_length is None else entries)
+    return normalized(entries, checked.select("source_id", value))
 
 
 def track_entries(detections: DataFrame) -> DataFrame:
@@ -166,11 +185,14 @@ def track_entries(detections: DataFrame) -> DataFrame:
     return normalized(entries, entries)
 
 
+def _unit() -> Column:
+    return F.when(F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(0.0)
+
+
 def normalized(entries: DataFrame, values: DataFrame) -> DataFrame:
     """Divide every entry by the Euclidean norm of its source's ``values``; zeros stay zero."""
     norms = values.groupBy("source_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    unit = F.when(F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(0.0)
-    return entries.join(norms, "source_id").select("source_id", "position", unit.alias("value"))
+    return entries.join(F.broadcast(norms), "source_id").select("source_id", "position", _unit().alias("value"))
 
 
 def playlist_vectors(

@@ -500,7 +500,7 @@ def seeded_starts(points: DataFrame, k: int, seed: int = 42) -> list[int]:
     of a smaller one if ``k`` is cut afterwards.
     """
     rounded = F.round(F.col("value") * 1e9).cast("long")
-    same = _single(points).where(rounded != 0).groupBy("source_id").agg(F.sum(F.xxhash64("position", rounded).cast("decimal(20,0)")).alias("code"))
+    same = _single(points).where(rounded != 0).groupBy("source_id").agg(F.bit_xor(F.xxhash64("position", rounded)).alias("code"))
     every = points.select("source_id").distinct().join(same, "source_id", "left")
     different = every.groupBy("code").agg(F.min("source_id").alias("source_id"))
     drawn = different.orderBy(F.xxhash64(F.lit(seed), "source_id"), "source_id").limit(STARTS_PER_CENTRE * k).select("source_id")

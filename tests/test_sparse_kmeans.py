@@ -155,3 +155,22 @@ def test_passes_read_packed_vectors(spark):
         every = {1: [0.5, 0, 0, 1], 2: [0] * 4, 3: [0, 0, -1, 0]}
         assert dict(zip(ids.to_pylist(), vectors.tolist())) == {i: every[i] for i in batch["source_id"].to_pylist()}
     packed.unpersist()
+
+
+@pytest.mark.parametrize("kind", ["whole", "aligned", "capped"])
+def test_plays_are_not_shuffled_after_they_are_placed(spark, kind):
+    plays = detections(spark, random_plays(7))
+    entries = pl.unit_entries(plays, 5 if kind == "capped" else None, aligned=kind == "aligned")
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    after = plan[: plan.index("row_number()")].splitlines()
+    assert not [line for line in after if "SortMergeJoin" in line or "Exchange hashpartitioning(hour" in line]
+
+
+@pytest.mark.parametrize("max_length", [None, 5])
+def test_busy_sources_are_placed_hour_by_hour(spark, monkeypatch, max_length):
+    plays = detections(spark, random_plays(8))
+    order = ["source_id", "position"]
+    whole = [(r["source_id"], r["position"], r["track_id"]) for r in pl.placed_plays(plays, max_length).orderBy(order).collect()]
+    monkeypatch.setattr(pl, "BUSY", 3)
+    cut = [(r["source_id"], r["position"], r["track_id"]) for r in pl.placed_plays(plays, max_length).orderBy(order).collect()]
+    assert cut == whole
