@@ -1,5 +1,6 @@
 """Raw-log ingest: splitting, headers, timestamps, ids, bad lines."""
 
+import re
 import datetime as dt
 
 import pytest
@@ -243,3 +244,9 @@ def test_usual_timestamps_are_cast_and_others_roll_over(spark):
     found = logs.parse_timestamps(spark.createDataFrame([("f", i, f"{t}|1|2") for i, t in enumerate(texts)], "file_name string, line_no long, value string"))
     assert [r[0] for r in found.orderBy("line_no").selectExpr("cast(created_at AS string)").collect()] == list(texts.values())
     assert "as timestamp_ntz)" in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    logs.classify(lines_frame(spark, SMALL_LOG)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
